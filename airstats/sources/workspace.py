@@ -14,15 +14,19 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
+    """The session's checkpoint folder.
+
+    Taken from the context, else from ``spark.checkpoint.dir``. When neither
+    is set, a folder under the SQL warehouse (the cluster's shared table
+    location) is configured as the checkpoint folder for the session.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not root:
+            root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
