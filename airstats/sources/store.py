@@ -67,8 +67,8 @@ def overwrite_reading_days(spark: SparkSession, rows: DataFrame, days: DataFrame
     empty = days.select("day").distinct().join(new.select("day").distinct(), "day", "left_anti")
     tomb = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                           for f in schemas.READINGS_STORE.fields if f.name != "day"], "day")
-    with _dynamic_overwrite(spark):
-        new.unionByName(tomb).write.mode("overwrite").partitionBy("day").parquet(path)
+    (new.unionByName(tomb).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def read_station_store(spark: SparkSession, path: str) -> DataFrame:
@@ -88,8 +88,8 @@ def overwrite_station_cities(spark: SparkSession, lists: DataFrame, cleared: Dat
         "city_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                      for f in schemas.CITY_STATIONS.fields if f.name != "city_id"])
     rows = lists.select(*STATION_COLUMNS).unionByName(tomb.select(*STATION_COLUMNS))
-    with _dynamic_overwrite(spark):
-        rows.write.mode("overwrite").partitionBy("city_id").parquet(path)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("city_id").parquet(path))
 
 
 def write_station_store(lists: DataFrame, path: str) -> None:
@@ -100,22 +100,6 @@ def append_rejects(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("append").parquet(path)
 
 
-class _dynamic_overwrite:
-    """Scope in which overwrite replaces only the partitions being written."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        self.old = self.spark.conf.get(key, "static")
-        self.spark.conf.set(key, "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
-        return False
-
-
 # JSON-lines layout of the original collector.
 
 def read_json_station_lists(spark: SparkSession, pattern: str, cities: DataFrame) -> DataFrame:
