@@ -48,12 +48,15 @@ def read_readings_store(spark: SparkSession, path: str) -> DataFrame:
 
 def append_readings(rows: DataFrame, path: str) -> None:
     """Append typed readings to the store, into their day partitions."""
-    (to_store_rows(rows).write.mode("append").partitionBy("day").parquet(path))
+    # Sorting by day within each task keeps one open file per task at a time.
+    (to_store_rows(rows).sortWithinPartitions("day")
+     .write.mode("append").partitionBy("day").parquet(path))
 
 
 def overwrite_readings(rows: DataFrame, path: str) -> None:
     """Replace the whole store with ``rows``."""
-    (to_store_rows(rows).write.mode("overwrite").partitionBy("day").parquet(path))
+    (to_store_rows(rows).sortWithinPartitions("day")
+     .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
 def overwrite_reading_days(spark: SparkSession, rows: DataFrame, days: DataFrame,
@@ -67,7 +70,8 @@ def overwrite_reading_days(spark: SparkSession, rows: DataFrame, days: DataFrame
     empty = days.select("day").distinct().join(new.select("day").distinct(), "day", "left_anti")
     tomb = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                           for f in schemas.READINGS_STORE.fields if f.name != "day"], "day")
-    (new.unionByName(tomb).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (new.unionByName(tomb).sortWithinPartitions("day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
