@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    Counting runs one small job over the side to be broadcast; only call this
-    on list or catalogue sized tables, never on readings.
+    Counting runs one small job; only call this on list or catalogue sized
+    tables, never on readings. ``bound`` may name a table with at least as
+    many rows as ``df`` (its source before a distinct or a filter), which is
+    cheaper to count because it needs no shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -54,10 +54,14 @@ def _predict(model, targets: DataFrame, k: float | None) -> DataFrame:
     return j.withColumn("predicted", pred).drop("hod", "m", "n", "sm", "dh")
 
 
-def plausible(rows: DataFrame, low: float = 0.0, sentinels=None) -> DataFrame:
+def is_plausible(value: F.Column, low: float = 0.0) -> F.Column:
+    """A concentration fit for training: not negative and not a failure value."""
+    return (value >= low) & ~value.isin(*SENTINEL_VALUES)
+
+
+def plausible(rows: DataFrame, low: float = 0.0) -> DataFrame:
     """Readings fit for training: no negative concentrations, no failure values."""
-    sentinels = SENTINEL_VALUES if sentinels is None else sentinels
-    return rows.where((F.col("value") >= low) & ~F.col("value").isin(*sentinels))
+    return rows.where(is_plausible(F.col("value"), low))
 
 
 def seasonal_forecast(train_hourly: DataFrame, all_hourly: DataFrame, cutoff, horizon_end,

@@ -69,8 +69,8 @@ def listed_station_ids(city_stations: DataFrame) -> DataFrame:
 
 def only_listed(df: DataFrame, city_stations: DataFrame) -> DataFrame:
     """Rows of ``df`` whose station is listed; each row once however many lists."""
-    return df.join(broadcast_if_small(listed_station_ids(city_stations)), "station_id",
-                   "left_semi")
+    return df.join(broadcast_if_small(listed_station_ids(city_stations), bound=city_stations),
+                   "station_id", "left_semi")
 
 
 def listed_readings(readings: DataFrame, city_stations: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def city_readings(readings: DataFrame, city_stations: DataFrame) -> DataFrame:
     contributes its readings to both. Repeated readings stay repeated.
     """
     return (valid_readings(readings)
-            .join(broadcast_if_small(membership(city_stations)), "station_id")
+            .join(broadcast_if_small(membership(city_stations), bound=city_stations),
+                  "station_id")
             .select("city_id", *READING_COLUMNS))
 
 

@@ -67,7 +67,10 @@ WHERE stored_hour IS NOT NULL AND from_ts IS NOT NULL AND stored_hour <> hour(fr
 def outlier_readings(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Readings more than ``threshold`` scaled MADs from their station's median."""
     t = Tables(spark, tables_dir)
-    return q.robust_outliers(rd.listed_readings(t.readings, t.city_stations), threshold)
+    # The score takes three passes (median, deviation median, scoring); the
+    # typed rows are cached once instead of parsing the raw rows three times.
+    rows = rd.listed_readings(t.readings, t.city_stations).persist()
+    return q.robust_outliers(rows, threshold)
 
 
 OUTLIER_READINGS_SQL = f"""

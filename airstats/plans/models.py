@@ -38,8 +38,15 @@ def pm10_forecast(spark: SparkSession, tables_dir: str, cutoff=FORECAST_CUTOFF,
     """
     t = Tables(spark, tables_dir)
     rows = rd.listed_readings(t.readings.where(F.col("param") == "PM10"), t.city_stations)
-    all_hourly = _hourly(rows).cache()
-    train_hourly = _hourly(mo.plausible(rows)).cache()
+    # One pass gives both the hourly values and the hourly values of plausible
+    # readings only; the small hourly table is cached for the model's passes.
+    both = (rows.groupBy("station_id", hour_index("from_ts").alias("h"))
+            .agg(F.avg("value").alias("v"),
+                 F.avg(F.when(mo.is_plausible(F.col("value")), F.col("value"))).alias("pv"))
+            .cache())
+    all_hourly = both.select("station_id", "h", "v")
+    train_hourly = both.where(F.col("pv").isNotNull()).select("station_id", "h",
+                                                              F.col("pv").alias("v"))
     pred, _ = mo.seasonal_forecast(train_hourly, all_hourly, cutoff, horizon_end)
     return pred.select("station_id", _ts(F.col("h")).alias("hour_ts"), "predicted")
 
@@ -82,7 +89,12 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str, stuck_hours: int
       predicts, over a trailing three-day window.
     """
     t = Tables(spark, tables_dir)
-    hourly = _hourly(rd.listed_readings(t.readings, t.city_stations), with_param=True)
+    # One pass over the readings: hourly means and whether a failure value occurred.
+    hourly = (rd.listed_readings(t.readings, t.city_stations)
+              .groupBy("station_id", "param", hour_index("from_ts").alias("h"))
+              .agg(F.avg("value").alias("v"),
+                   F.max(F.col("value").isin(*mo.SENTINEL_VALUES)).alias("sentinel"))
+              .cache())
     stuck = (mo.stuck_runs(hourly, stuck_hours)
              .select("station_id", "param", _ts(F.col("h1")).alias("start_ts"),
                      _ts(F.col("h2")).alias("end_ts"), F.lit("stuck").alias("fault"),
@@ -93,12 +105,7 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str, stuck_hours: int
     mad = dev.groupBy("station_id", "param").agg(F.median("d").alias("mad"))
     scored = (dev.join(broadcast_if_small(mad), ["station_id", "param"])
               .withColumn("score", F.when(F.col("mad") > 0, F.col("d") / (MAD_TO_SIGMA * F.col("mad")))))
-    raw_sentinel = (rd.listed_readings(t.readings, t.city_stations)
-                    .where(F.col("value").isin(*mo.SENTINEL_VALUES))
-                    .select("station_id", "param", hour_index("from_ts").alias("h"))
-                    .distinct().withColumn("sentinel", F.lit(True)))
-    glitch = (scored.join(raw_sentinel, ["station_id", "param", "h"], "full")
-              .where(F.col("sentinel") | (F.col("score") > glitch_score))
+    glitch = (scored.where(F.col("sentinel") | (F.col("score") > glitch_score))
               .select("station_id", "param", _ts(F.col("h")).alias("start_ts"),
                       _ts(F.col("h")).alias("end_ts"), F.lit("glitch").alias("fault"),
                       F.coalesce("score", F.lit(float("inf"))).alias("score")))
@@ -162,7 +169,7 @@ def missing_value_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly PM10 and PM25 per listed station with missing hours filled by a learned
     model from the partner code and neighbouring stations."""
     t = Tables(spark, tables_dir)
-    hourly = _hourly(rd.listed_readings(t.readings, t.city_stations), with_param=True)
+    hourly = _hourly(rd.listed_readings(t.readings, t.city_stations), with_param=True).cache()
     out = impute_hourly(hourly, broadcast_if_small(rd.membership(t.city_stations)))
     return out.select("station_id", "param", _ts(F.col("h")).alias("hour_ts"), "value",
                       "imputed", "method")

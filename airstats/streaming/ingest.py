@@ -1,10 +1,11 @@
 """The readings refresh as a continuous job over the payload landing zone.
 
 Each micro-batch parses its responses, takes them per station in landing
-order (ties by fetch time) against the store's high-water marks and appends
-the rows that are strictly later. Because the marks come from the store
-itself, a replayed payload or a re-run micro-batch writes nothing, and the
-result does not depend on how arrivals are cut into micro-batches.
+order (ties by fetch time) against the high-water marks and appends the rows
+that are strictly later. The marks come from the raw history (once per run)
+and from the store itself, read only from the earliest day the batch
+touches, so a replayed payload or a re-run micro-batch writes nothing and
+the result does not depend on how arrivals are cut into micro-batches.
 Identical payload rows landing in different micro-batches are dropped by a
 streaming de-duplication on a row hash, bounded by a watermark on
 ``landed_at``.
@@ -12,6 +13,7 @@ streaming de-duplication on a row hash, bounded by a watermark on
 
 from __future__ import annotations
 
+from datetime import date
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from airstats import schemas
 from airstats.operators import ingest as ig
-from airstats.plans.ingest import STORE_COLUMNS, stored_marks
+from airstats.functions.time import utc_day
+from airstats.plans.ingest import STORE_COLUMNS, history_marks, stored_marks
 from airstats.sources import payloads as pl
 from airstats.sources import store
 from airstats.streaming.common import file_stream, run_available
@@ -45,14 +48,22 @@ def ingest_readings_stream(spark: SparkSession, landing_dir: str, history: DataF
                 .dropDuplicates(["row_hash", "landed_at"])
                 .drop("row_hash"))
 
+    # Marks of the raw history are computed once per run; the store's own
+    # marks are read per micro-batch from the days the batch can affect.
+    base = history_marks(history)
+    base = base.checkpoint() if base is not None else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cands = pl.candidates(pl.readings_responses(batch))
-        marks = stored_marks(spark, history, store_dir)
+        cands = pl.candidates(pl.readings_responses(batch)).persist()
+        first = cands.where(F.col("reason").isNull()).agg(F.min(utc_day("from_ts"))).first()[0]
+        first = first if first is not None else date.max
+        marks = stored_marks(spark, base, store_dir, first)
         written = store.to_store_rows(ig.rows_to_write(cands, marks, LANDING_ORDER)).checkpoint()
         store.append_readings(written, store_dir)
         rejects = pl.response_rejects(batch).unionByName(pl.value_rejects(cands))
         # One folder per micro-batch, overwritten if the batch runs again.
         rejects.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
+        cands.unpersist()
 
     run_available(payloads, handle, checkpoint_dir)
     return store.read_readings_store(spark, store_dir).select(*STORE_COLUMNS)
