@@ -50,6 +50,18 @@ def rows_to_write(cands: DataFrame, stored_marks: DataFrame,
 
 def newest_per_key(responses: DataFrame, key: str) -> DataFrame:
     """Per ``key`` the newest response: greatest fetched_at, then later landed_at,
-    then the smaller body text."""
-    w = Window.partitionBy(key).orderBy(F.desc("fetched_at"), F.desc("landed_at"), "body")
-    return responses.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    then the smaller body text.
+
+    Found with aggregations (which combine map-side) and joins rather than a
+    window per key, so a key with a large share of all responses is not
+    sorted in one task. Responses must be distinct rows.
+    """
+    latest = (responses.groupBy(key)
+              .agg(F.max(F.struct("fetched_at", "landed_at")).alias("_b"))
+              .select(key, F.col("_b.fetched_at").alias("_f"), F.col("_b.landed_at").alias("_l")))
+    tied = (responses.join(latest, key)
+            .where((F.col("fetched_at") == F.col("_f")) & (F.col("landed_at") == F.col("_l")))
+            .drop("_f", "_l"))
+    smallest = tied.groupBy(key).agg(F.min("body").alias("_body"))
+    return (tied.join(smallest, key).where(F.col("body") == F.col("_body")).drop("_body")
+            .dropDuplicates([key]))

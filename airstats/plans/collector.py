@@ -57,15 +57,34 @@ FROM q GROUP BY source_key
 """
 
 
+def later_fetched_min_landing(p: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``later_min_landed``: the earliest landing among rows of the same keys
+    fetched strictly later.
+
+    A suffix minimum in fetch order, computed in two levels so that no window
+    spans a key's whole history: within each UTC fetch day of a key (window),
+    and across the key's later days (one aggregated row per day).
+    """
+    day = F.floor(F.unix_seconds("fetched_at") / 86400)
+    with_day = p.withColumn("_d", day)
+    per_day = with_day.groupBy(*keys, "_d").agg(F.min("landed_at").alias("_dmin"))
+    later_days = (per_day.withColumn("_after", F.min("_dmin").over(
+        Window.partitionBy(*keys).orderBy("_d").rowsBetween(1, Window.unboundedFollowing)))
+        .select(*keys, "_d", "_after"))
+    in_day = Window.partitionBy(*keys, "_d").orderBy(F.unix_micros("fetched_at")) \
+                   .rangeBetween(1, Window.unboundedFollowing)
+    return (with_day.withColumn("_same", F.min("landed_at").over(in_day))
+            .join(later_days, [*keys, "_d"], "left")
+            .withColumn("later_min_landed", F.least("_same", "_after"))
+            .drop("_d", "_same", "_after"))
+
+
 def late_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that landed over an hour after fetching, or after a later-fetched one
     of the same kind and key."""
     p = pl.distinct_payloads(Tables(spark, tables_dir).payloads
                              .where(F.col("kind").isin("readings", "stations")))
-    # Earliest landing among payloads of the same key fetched strictly later.
-    w = (Window.partitionBy("kind", "source_key").orderBy(F.unix_micros("fetched_at"))
-         .rangeBetween(1, Window.unboundedFollowing))
-    return (p.withColumn("later_min_landed", F.min("landed_at").over(w))
+    return (later_fetched_min_landing(p, ["kind", "source_key"])
             .withColumn("delay_s", _delay_s())
             .withColumn("out_of_order", F.coalesce(F.col("later_min_landed") < F.col("landed_at"),
                                                    F.lit(False)))
