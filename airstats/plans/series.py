@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstats.operators import approx as ap
 from airstats.operators import readings as rd
 from airstats.operators import series as se
-from airstats.plans.common_sql import CITY_READINGS_SQL, LISTED_READINGS_SQL
+from airstats.plans.common_sql import CITY_READINGS_SQL, LISTED_READINGS_SQL, VALID_READINGS_SQL
 from airstats.sources.tables import Tables
 
 # The stored span the coverage job measures, start inclusive, end exclusive.
@@ -213,3 +213,60 @@ APPROX_TOP_STATIONS_SQL = f"""
 SELECT station_id, count(*) AS est_count FROM ({LISTED_READINGS_SQL}) v
 GROUP BY station_id ORDER BY est_count DESC, station_id LIMIT 20
 """
+
+
+def station_series(spark: SparkSession, tables_dir: str, station_id: int = 2001,
+                   param: str = "PM10", a="2024-12-01T00:00:00Z",
+                   b="2024-12-07T23:00:00Z") -> DataFrame:
+    """Time-ordered points of one listed station and code within a period."""
+    t = Tables(spark, tables_dir)
+    readings = t.readings.where((F.col("station_id") == station_id) & (F.col("param") == param))
+    return se.station_series(rd.listed_readings(readings, t.city_stations), station_id, param,
+                             a, b)
+
+
+STATION_SERIES_SQL = f"""
+SELECT from_ts, value FROM ({LISTED_READINGS_SQL}) v
+WHERE station_id = 2001 AND param = 'PM10'
+  AND from_ts BETWEEN TIMESTAMP '2024-12-01 00:00:00' AND TIMESTAMP '2024-12-07 23:00:00'
+ORDER BY from_ts, value
+"""
+
+
+def series_limit_span(spark: SparkSession, tables_dir: str, a="2024-12-01T00:00:00Z",
+                      b="2024-12-07T23:00:00Z") -> DataFrame:
+    """Per listed station and limited code whose all-time peak reaches the limit,
+    the first and last start within the period."""
+    t = Tables(spark, tables_dir)
+    return se.series_limit_span(_listed(t), t.parameters, a, b)
+
+
+SERIES_LIMIT_SPAN_SQL = f"""
+SELECT station_id, v.param, p.limit_value, max(value) AS peak,
+       min(from_ts) FILTER (WHERE from_ts BETWEEN TIMESTAMP '2024-12-01 00:00:00'
+                            AND TIMESTAMP '2024-12-07 23:00:00') AS span_first,
+       max(from_ts) FILTER (WHERE from_ts BETWEEN TIMESTAMP '2024-12-01 00:00:00'
+                            AND TIMESTAMP '2024-12-07 23:00:00') AS span_last
+FROM ({LISTED_READINGS_SQL}) v JOIN parameters p ON p.param = v.param
+WHERE p.limit_value IS NOT NULL
+GROUP BY station_id, v.param, p.limit_value
+HAVING max(value) >= p.limit_value AND span_first IS NOT NULL
+"""
+
+
+def city_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and clock hour the share of listed stations that reported a valid reading."""
+    t = Tables(spark, tables_dir)
+    return se.city_uptime(rd.valid_readings(t.readings), t.city_stations)
+
+
+CITY_UPTIME_SQL = f"""
+WITH m AS (SELECT DISTINCT city_id, station_id FROM city_stations),
+s AS (SELECT city_id, count(*) AS n_listed FROM m GROUP BY city_id),
+a AS (SELECT DISTINCT station_id, date_trunc('hour', from_ts) AS hour_ts
+      FROM ({VALID_READINGS_SQL}) v),
+r AS (SELECT m.city_id, hour_ts, count(*) AS n_reporting FROM a JOIN m USING (station_id)
+      GROUP BY ALL)
+SELECT city_id, hour_ts, n_reporting, n_listed, n_reporting / n_listed AS uptime
+FROM r JOIN s USING (city_id)
+"""
