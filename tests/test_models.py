@@ -46,6 +46,29 @@ def test_profile_clusters_cover_complete_profiles(spark):
     assert all(0 <= r.peak_hour <= 23 for r in out)
 
 
+def test_profile_clusters_are_a_k_means_fixed_point(spark):
+    """Brute force: each station's normalised profile is nearest to the mean of
+    its own cluster, and every listed station with a full profile is assigned."""
+    import numpy as np
+
+    from airstats.operators import models as mo
+    from airstats.operators import readings as rd
+    from airstats.sources.tables import Tables
+
+    d = data_dir("sf0.1")
+    t = Tables(spark, d)
+    hourly = pm._hourly(rd.listed_readings(t.readings.where(F.col("param") == "PM10"),
+                                           t.city_stations))
+    prof = mo.daily_profiles(hourly.withColumn("hod", F.pmod("h", F.lit(24)).cast("int")))
+    vec = {r.station_id: np.array([r[f"h{i}"] for i in range(24)]) for r in prof.collect()}
+    got = {r.station_id: r.cluster for r in pm.station_profile_clusters(spark, d).collect()}
+    assert set(got) == set(vec)
+    centres = {c: np.mean([vec[s] for s in vec if got[s] == c], axis=0) for c in set(got.values())}
+    for s, v in vec.items():
+        dist = {c: float(np.sum((v - m) ** 2)) for c, m in centres.items()}
+        assert dist[got[s]] <= min(dist.values()) + 1e-6
+
+
 def test_imputation_beats_station_mean_on_held_out_hours(spark):
     from airstats.operators import readings as rd
     from airstats.sources.tables import Tables
