@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airstats.sources.store import _read_or_empty
+from airstats.sources.store import read_or_empty
 from pyspark.sql import types as T
 
 ATTRIBUTES = ["latitude", "longitude", "address_city", "country", "street", "number"]
@@ -45,7 +45,7 @@ def merge_versions(spark: SparkSession, new_versions: DataFrame, history_dir: st
     rewritten (dynamic overwrite of their hash bucket would be the next step
     for very large histories; here the table is rewritten as a whole).
     """
-    old = _read_or_empty(spark, history_dir, VERSIONS)
+    old = read_or_empty(spark, history_dir, VERSIONS)
     as_obs = lambda v: v.select("station_id", F.col("valid_from").alias("observed_at"),
                                 *ATTRIBUTES)
     merged = observations_to_versions(as_obs(old).unionByName(as_obs(new_versions))).checkpoint()

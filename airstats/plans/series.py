@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstats.operators import approx as ap
 from airstats.operators import readings as rd
 from airstats.operators import series as se
-from airstats.plans.common_sql import CITY_READINGS_SQL, LISTED_READINGS_SQL, VALID_READINGS_SQL
+from airstats.plans.common_sql import LISTED_READINGS_SQL, VALID_READINGS_SQL
 from airstats.sources.tables import Tables
 
 # The stored span the coverage job measures, start inclusive, end exclusive.

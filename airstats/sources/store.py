@@ -24,7 +24,7 @@ READINGS_STORE_COLUMNS = [f.name for f in schemas.READINGS_STORE.fields]
 STATION_COLUMNS = [f.name for f in schemas.CITY_STATIONS.fields]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table, or an empty frame of ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -42,7 +42,7 @@ def to_store_rows(rows: DataFrame) -> DataFrame:
 
 def read_readings_store(spark: SparkSession, path: str) -> DataFrame:
     """The typed readings store; tombstones of emptied days are dropped."""
-    return (_read_or_empty(spark, path, schemas.READINGS_STORE)
+    return (read_or_empty(spark, path, schemas.READINGS_STORE)
             .where(F.col("station_id").isNotNull()))
 
 
@@ -77,7 +77,7 @@ def overwrite_reading_days(spark: SparkSession, rows: DataFrame, days: DataFrame
 
 def read_station_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored city lists, tombstones removed."""
-    return (_read_or_empty(spark, path, schemas.CITY_STATIONS)
+    return (read_or_empty(spark, path, schemas.CITY_STATIONS)
             .where(F.col("station_id").isNotNull()).select(*STATION_COLUMNS))
 
 

@@ -17,7 +17,7 @@ from airstats.operators import ingest as ig
 from airstats.plans.ingest import newest_lists
 from airstats.sources import payloads as pl
 from airstats.sources import store
-from airstats.sources.store import _read_or_empty
+from airstats.sources.store import read_or_empty
 from airstats.streaming.common import file_stream, run_available
 
 APPLIED = T.StructType([T.StructField("city_id", T.StringType()),
@@ -54,7 +54,7 @@ def refresh_stations_stream(spark: SparkSession, landing_dir: str, cities: DataF
                 "source_key", "left_semi"))
         newest = (ig.newest_per_key(resp.where(F.col("is_array")), "source_key")
                   .select(F.col("source_key").alias("city_id"), "fetched_at", "landed_at", "body"))
-        applied = _read_or_empty(spark, applied_dir, APPLIED)
+        applied = read_or_empty(spark, applied_dir, APPLIED)
         wins = (_prefixed(newest, "n").join(_prefixed(applied, "a"), "city_id", "left")
                 .where(F.col("a_fetched").isNull() | _newer("n", "a"))
                 .select("city_id", F.col("n_fetched").alias("fetched_at"),
