@@ -40,8 +40,33 @@ def typed_readings(readings: DataFrame) -> DataFrame:
                      & value_is_usable(F.col("value"))).alias("is_valid")))
 
 
+def is_typed(readings: DataFrame) -> bool:
+    """True for the typed store (parsed instants), false for raw stored rows."""
+    return "from_ts" in readings.columns
+
+
+def within_days(readings: DataFrame, a=None, b=None) -> DataFrame:
+    """On the typed store, keep only the day partitions that ``[a, b]`` can touch;
+    raw rows are returned unchanged (their days are known only after parsing)."""
+    from airstats.functions.time import check_period
+
+    lo, hi = check_period(a, b)
+    if "day" not in readings.columns:
+        return readings
+    if lo is not None:
+        readings = readings.where(F.col("day") >= F.lit(lo.date()))
+    if hi is not None:
+        readings = readings.where(F.col("day") <= F.lit(hi.date()))
+    return readings
+
+
 def valid_readings(readings: DataFrame) -> DataFrame:
-    """Valid stored readings, typed: station_id, from_ts, till_ts, param, value."""
+    """Valid stored readings, typed: station_id, from_ts, till_ts, param, value.
+
+    The typed store holds valid rows only and is returned as it is.
+    """
+    if is_typed(readings):
+        return readings.select(*READING_COLUMNS)
     from_ts = parse_instant("from_datetime")
     till_ts = parse_instant("till_datetime")
     return (readings
@@ -53,6 +78,8 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 
 def stored_starts(readings: DataFrame) -> DataFrame:
     """station_id and from_ts of every stored row whose start parses, any value."""
+    if is_typed(readings):
+        return readings.select("station_id", "from_ts")
     return (readings.select("station_id", parse_instant("from_datetime").alias("from_ts"))
             .where(F.col("from_ts").isNotNull()))
 

@@ -40,7 +40,7 @@ GROUP BY v.param, p2.param
 def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings of stations that no list holds, summarised per station."""
     t = Tables(spark, tables_dir)
-    return q.orphan_readings(rd.typed_readings(t.readings), t.city_stations)
+    return q.orphan_readings(rd.typed_readings(t.raw_readings), t.city_stations)
 
 
 ORPHAN_READINGS_SQL = f"""
@@ -54,7 +54,7 @@ FROM t WHERE station_id NOT IN (SELECT station_id FROM city_stations) GROUP BY s
 
 def hour_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose stored hour column disagrees with the UTC hour of their start."""
-    return q.hour_drift(rd.typed_readings(Tables(spark, tables_dir).readings))
+    return q.hour_drift(rd.typed_readings(Tables(spark, tables_dir).raw_readings))
 
 
 HOUR_DRIFT_AUDIT_SQL = f"""

@@ -27,7 +27,7 @@ def _city_rows(t: Tables, param: str | None = None) -> DataFrame:
 
 def typed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored reading with parsed times, the UTC hour and a validity flag."""
-    return rd.typed_readings(Tables(spark, tables_dir).readings)
+    return rd.typed_readings(Tables(spark, tables_dir).raw_readings)
 
 
 TYPED_READINGS_JOB_SQL = f"""
@@ -278,7 +278,8 @@ def peak_reading_in_range(spark: SparkSession, tables_dir: str, a=DEFAULT_PERIOD
                           b=DEFAULT_PERIOD[1]) -> DataFrame:
     """The highest reading per listed station and code starting within ``[a, b]``."""
     t = Tables(spark, tables_dir)
-    return agg.peak_readings(rd.listed_readings(t.readings, t.city_stations), a, b)
+    rows = rd.listed_readings(rd.within_days(t.readings, a, b), t.city_stations)
+    return agg.peak_readings(rows, a, b)
 
 
 PEAK_READING_IN_RANGE_SQL = f"""
@@ -293,7 +294,7 @@ WHERE rn = 1
 
 def latest_reading_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's high-water mark: its latest stored interval start, any code or value."""
-    return agg.high_water_marks(rd.stored_starts(Tables(spark, tables_dir).readings))
+    return agg.high_water_marks(rd.stored_starts(Tables(spark, tables_dir).raw_readings))
 
 
 LATEST_READING_TIME_SQL = f"""
@@ -306,7 +307,7 @@ def station_timestamps(spark: SparkSession, tables_dir: str,
                        station_id: int | None = None) -> DataFrame:
     """Each listed station's distinct interval starts, ascending."""
     t = Tables(spark, tables_dir)
-    starts = rd.only_listed(rd.stored_starts(t.readings), t.city_stations)
+    starts = rd.only_listed(rd.stored_starts(t.raw_readings), t.city_stations)
     if station_id is not None:
         starts = starts.where(F.col("station_id") == station_id)
     return starts.distinct().orderBy("station_id", "from_ts")
@@ -322,7 +323,7 @@ ORDER BY station_id, from_ts
 def all_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct interval starts across all listed stations, ascending."""
     t = Tables(spark, tables_dir)
-    return (rd.only_listed(rd.stored_starts(t.readings), t.city_stations)
+    return (rd.only_listed(rd.stored_starts(t.raw_readings), t.city_stations)
             .select("from_ts").distinct().orderBy("from_ts"))
 
 
@@ -373,7 +374,7 @@ def readings_in_range(spark: SparkSession, tables_dir: str, a="2024-11-01T00:00:
     """Valid readings of listed stations starting in ``[a, b]``; either bound optional."""
     t = Tables(spark, tables_dir)
     cond = in_period("from_ts", a, b)
-    return rd.listed_readings(t.readings, t.city_stations).where(cond)
+    return rd.listed_readings(rd.within_days(t.readings, a, b), t.city_stations).where(cond)
 
 
 READINGS_IN_RANGE_SQL = f"""
@@ -387,7 +388,8 @@ def exceedance_report(spark: SparkSession, tables_dir: str, param: str = "PM10",
     """The k stations whose peak of ``param`` in ``[a, b]`` reached its limit, ranked."""
     t = Tables(spark, tables_dir)
     require_limit(t.parameters, param)
-    rows = rd.listed_readings(t.readings.where(F.col("param") == param), t.city_stations)
+    readings = rd.within_days(t.readings.where(F.col("param") == param), a, b)
+    rows = rd.listed_readings(readings, t.city_stations)
     return _exceedance_report(rows, t.city_stations, t.parameters, param, a, b, k)
 
 

@@ -33,12 +33,39 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+# Session setting naming a typed readings store (see ``sources.store``). When
+# set, jobs that use valid readings read it instead of parsing the raw
+# ``readings`` table: times are parsed once, at load, and period filters
+# prune its day partitions.
+READINGS_STORE_CONF = "airstats.readings.store"
+
+
 class Tables:
-    """Lazy accessors for the tables of one folder."""
+    """Lazy accessors for the tables of one folder.
+
+    ``readings`` is the typed store when the session names one in
+    ``airstats.readings.store`` (or ``readings_store`` is given), else the
+    raw table; ``raw_readings`` is always the raw table, for jobs that look
+    at rows the store never holds (bad times, null or NaN values, the
+    stored hour column).
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, readings_store: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.readings_store = readings_store or spark.conf.get(READINGS_STORE_CONF, None) or None
+
+    @property
+    def readings(self) -> DataFrame:
+        if self.readings_store:
+            from airstats.sources.store import read_readings_store
+
+            return read_readings_store(self.spark, self.readings_store)
+        return read_table(self.spark, self.tables_dir, "readings")
+
+    @property
+    def raw_readings(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "readings")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_SCHEMAS:
