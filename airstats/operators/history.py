@@ -37,17 +37,34 @@ def observations_to_versions(obs: DataFrame) -> DataFrame:
                          nxt.alias("valid_to"), nxt.isNull().alias("is_current"), *ATTRIBUTES)
 
 
+# Hash buckets of the history table; a merge rewrites only the buckets of
+# stations with new observations.
+HISTORY_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("station_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
 def merge_versions(spark: SparkSession, new_versions: DataFrame, history_dir: str) -> DataFrame:
     """Merge versions into the stored history, closing superseded versions.
 
     Stored versions re-enter as observations at their start, so merging is
-    the same collapse over the union; only stations with new versions are
-    rewritten (dynamic overwrite of their hash bucket would be the next step
-    for very large histories; here the table is rewritten as a whole).
+    the same collapse over the union. The table is partitioned by a hash
+    bucket of the station id and only the buckets of stations with new
+    versions are read and rewritten (dynamic partition overwrite).
     """
-    old = read_or_empty(spark, history_dir, VERSIONS)
-    as_obs = lambda v: v.select("station_id", F.col("valid_from").alias("observed_at"),
-                                *ATTRIBUTES)
-    merged = observations_to_versions(as_obs(old).unionByName(as_obs(new_versions))).checkpoint()
-    merged.write.mode("overwrite").parquet(history_dir)
-    return spark.read.schema(VERSIONS).parquet(history_dir)
+    stored_schema = T.StructType(VERSIONS.fields + [T.StructField("bucket", T.IntegerType())])
+    old = read_or_empty(spark, history_dir, stored_schema)
+    new = new_versions.withColumn("bucket", _bucket())
+    touched = new.select("bucket").distinct()
+    old_touched = old.join(F.broadcast(touched), "bucket", "left_semi")
+
+    def as_obs(v):
+        return v.select("station_id", F.col("valid_from").alias("observed_at"), *ATTRIBUTES)
+
+    merged = (observations_to_versions(as_obs(old_touched).unionByName(as_obs(new)))
+              .withColumn("bucket", _bucket()).checkpoint())
+    (merged.repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_dir))
+    return spark.read.schema(stored_schema).parquet(history_dir).drop("bucket")

@@ -6,11 +6,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstats.plans import collector as co
 from airstats.plans import ingest as ig
 from airstats.sources import store
-from tests.compare import assert_same_bag
+from tests.compare import assert_same_bag, same_bag, spark_rows
 from tests.conftest import data_dir, duck
 
 CASES = [
@@ -63,3 +64,20 @@ def test_refresh_twice_gives_the_same_table(spark, scratch_dir):
                                         spark.read.parquet(os.path.join(d, "cities.parquet")),
                                         st))[1]
     assert same_bag(once, twice) is None
+
+
+def test_station_history_merge_is_idempotent_and_closes_versions(spark, scratch_dir):
+    from airstats.operators.history import merge_versions, observations_to_versions
+    from airstats.sources import payloads as pl
+
+    d = data_dir("sf0.01")
+    hist = os.path.join(scratch_dir, "history")
+    obs = pl.station_observations(spark.read.parquet(os.path.join(d, "payloads.parquet"))) \
+            .select("station_id", F.col("fetched_at").alias("observed_at"), *co.ATTRIBUTES)
+    early = obs.where(F.col("observed_at") < F.lit("2024-12-28").cast("timestamp"))
+    merge_versions(spark, observations_to_versions(early), hist)
+    once = spark_rows(merge_versions(spark, observations_to_versions(obs), hist))[1]
+    twice = spark_rows(merge_versions(spark, observations_to_versions(obs), hist))[1]
+    full = spark_rows(co.station_versions(spark, d))[1]
+    assert same_bag(once, twice) is None
+    assert same_bag(once, full) is None
