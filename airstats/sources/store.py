@@ -21,6 +21,10 @@ from airstats import schemas
 from airstats.functions.time import utc_day
 
 READINGS_STORE_COLUMNS = [f.name for f in schemas.READINGS_STORE.fields]
+# Order of rows within each written task: by day first, so a task keeps one
+# file open at a time, then by code and station, so that Parquet row-group
+# statistics let filters on ``param`` and ``station_id`` skip row groups.
+STORE_SORT = ("day", "param", "station_id", "from_ts")
 STATION_COLUMNS = [f.name for f in schemas.CITY_STATIONS.fields]
 
 
@@ -48,14 +52,13 @@ def read_readings_store(spark: SparkSession, path: str) -> DataFrame:
 
 def append_readings(rows: DataFrame, path: str) -> None:
     """Append typed readings to the store, into their day partitions."""
-    # Sorting by day within each task keeps one open file per task at a time.
-    (to_store_rows(rows).sortWithinPartitions("day")
+    (to_store_rows(rows).sortWithinPartitions(*STORE_SORT)
      .write.mode("append").partitionBy("day").parquet(path))
 
 
 def overwrite_readings(rows: DataFrame, path: str) -> None:
     """Replace the whole store with ``rows``."""
-    (to_store_rows(rows).sortWithinPartitions("day")
+    (to_store_rows(rows).sortWithinPartitions(*STORE_SORT)
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
@@ -70,7 +73,7 @@ def overwrite_reading_days(spark: SparkSession, rows: DataFrame, days: DataFrame
     empty = days.select("day").distinct().join(new.select("day").distinct(), "day", "left_anti")
     tomb = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                           for f in schemas.READINGS_STORE.fields if f.name != "day"], "day")
-    (new.unionByName(tomb).sortWithinPartitions("day")
+    (new.unionByName(tomb).sortWithinPartitions(*STORE_SORT)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
