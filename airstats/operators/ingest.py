@@ -17,6 +17,29 @@ from airstats.operators.joins import broadcast_if_small
 from airstats.operators.readings import READING_COLUMNS
 
 
+def running_max_before(rows: DataFrame, key: str, order: tuple[str, ...], value: str,
+                       out: str) -> DataFrame:
+    """Adds ``out``: per ``key`` the greatest ``value`` of the rows strictly earlier in
+    ``order`` (rows must be unique per key and order values).
+
+    Two levels keep every window bounded: the maximum of each earlier UTC day
+    of the first order column (one aggregated row per key and day), and a
+    running maximum within the row's own day.
+    """
+    day = F.floor(F.unix_seconds(order[0]) / 86400)
+    with_day = rows.withColumn("_d", day)
+    per_day = with_day.groupBy(key, "_d").agg(F.max(value).alias("_dmax"))
+    earlier_days = (per_day.withColumn("_prev_days", F.max("_dmax").over(
+        Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)))
+        .select(key, "_d", "_prev_days"))
+    in_day = (Window.partitionBy(key, "_d").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (with_day.withColumn("_same_day", F.max(value).over(in_day))
+            .join(earlier_days, [key, "_d"], "left")
+            .withColumn(out, F.greatest("_same_day", "_prev_days"))
+            .drop("_d", "_same_day", "_prev_days"))
+
+
 def response_marks(valid: DataFrame, stored_marks: DataFrame,
                    order: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
     """The mark each response is filtered against, per (station_id, *order).
@@ -24,13 +47,11 @@ def response_marks(valid: DataFrame, stored_marks: DataFrame,
     ``valid`` holds loadable candidates (station_id, *order, from_ts);
     ``stored_marks`` holds (station_id, latest_from_ts). Responses sharing the
     same ordering values share a mark. The running maximum runs over one row
-    per response, so it scales with the number of responses, not values.
+    per response, in bounded windows.
     """
     per_resp = valid.groupBy("station_id", *order).agg(F.max("from_ts").alias("resp_max"))
-    w = (Window.partitionBy("station_id").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return (per_resp.withColumn("prev_max", F.max("resp_max").over(w))
-            .join(stored_marks, "station_id", "left")
+    prev = running_max_before(per_resp, "station_id", order, "resp_max", "prev_max")
+    return (prev.join(broadcast_if_small(stored_marks), "station_id", "left")
             .select("station_id", *order,
                     F.greatest("prev_max", "latest_from_ts").alias("mark")))
 

@@ -57,7 +57,7 @@ def ingest_readings_stream(spark: SparkSession, landing_dir: str, history: DataF
         cands = pl.candidates(pl.readings_responses(batch)).persist()
         first = cands.where(F.col("reason").isNull()).agg(F.min(utc_day("from_ts"))).first()[0]
         first = first if first is not None else date.max
-        marks = stored_marks(spark, base, store_dir, first)
+        marks = stored_marks(spark, base, store_dir, first).checkpoint()
         written = store.to_store_rows(ig.rows_to_write(cands, marks, LANDING_ORDER)).checkpoint()
         store.append_readings(written, store_dir)
         rejects = pl.response_rejects(batch).unionByName(pl.value_rejects(cands))
