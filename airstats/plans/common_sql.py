@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries that check the jobs.
+"""SQL fragments shared by the plain-SQL statements of what each job returns.
 
 They use DuckDB's dialect over views named like the stored tables.
 """
