@@ -23,15 +23,16 @@ def _delay_s(later: str = "landed_at", earlier: str = "fetched_at") -> F.Column:
 def fetch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested station key: responses, malformed and empty ones, late landings,
     the fetch window and the longest landing delay."""
-    resp = pl.parse_readings_body(
-        pl.distinct_payloads(Tables(spark, tables_dir).payloads
-                             .where(F.col("kind") == "readings")))
+    resp = pl.parse_readings_body(Tables(spark, tables_dir).payloads
+                                  .where(F.col("kind") == "readings"))
+    facts = pl.distinct_payload_facts(resp, {
+        "is_object": F.col("is_object"),
+        "n_values": pl.value_count(F.col("history"))})
     delay = _delay_s()
-    return (resp.groupBy(pl.trimmed_key().alias("source_key"))
+    return (facts.groupBy(pl.trimmed_key().alias("source_key"))
             .agg(F.count(F.lit(1)).alias("responses"),
                  F.sum((~F.col("is_object")).cast("long")).alias("malformed"),
-                 F.sum((F.col("is_object") & (pl.value_count(F.col("history")) == 0))
-                       .cast("long")).alias("empty"),
+                 F.sum((F.col("is_object") & (F.col("n_values") == 0)).cast("long")).alias("empty"),
                  F.sum((delay > ONE_HOUR_S).cast("long")).alias("late"),
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at"),
@@ -82,8 +83,8 @@ def later_fetched_min_landing(p: DataFrame, keys: list[str]) -> DataFrame:
 def late_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that landed over an hour after fetching, or after a later-fetched one
     of the same kind and key."""
-    p = pl.distinct_payloads(Tables(spark, tables_dir).payloads
-                             .where(F.col("kind").isin("readings", "stations")))
+    p = pl.distinct_payload_facts(Tables(spark, tables_dir).payloads
+                                  .where(F.col("kind").isin("readings", "stations")), {})
     return (later_fetched_min_landing(p, ["kind", "source_key"])
             .withColumn("delay_s", _delay_s())
             .withColumn("out_of_order", F.coalesce(F.col("later_min_landed") < F.col("landed_at"),
@@ -198,8 +199,9 @@ def stale_stations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     fetched with values an hour or more before."""
     t = Tables(spark, tables_dir)
     at = to_instant(as_of)
-    resp = pl.parse_readings_body(pl.distinct_payloads(
-        t.payloads.where((F.col("kind") == "readings") & (F.col("fetched_at") <= F.lit(at)))))
+    resp = pl.parse_readings_body(
+        t.payloads.where((F.col("kind") == "readings") & (F.col("fetched_at") <= F.lit(at))))
+    # Duplicates cannot change a maximum, so no de-duplication is needed here.
     fetched = (resp.where(F.col("is_object") & (pl.value_count(F.col("history")) > 0))
                .groupBy(pl.trimmed_key().alias("key"))
                .agg(F.max("fetched_at").alias("last_fetched_at")))

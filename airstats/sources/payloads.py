@@ -29,6 +29,19 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["kind", "source_key", "fetched_at", "landed_at", "body"])
 
 
+def distinct_payload_facts(payloads: DataFrame, facts: dict[str, F.Column]) -> DataFrame:
+    """Identical payload rows once, keeping only the envelope and ``facts`` about
+    each body (computed before the shuffle), so bodies never cross the network.
+
+    Copies are recognised by the envelope and a SHA-256 of the body.
+    """
+    keyed = payloads.select("kind", "source_key", "fetched_at", "landed_at",
+                            F.sha2(F.col("body"), 256).alias("body_sha"),
+                            *[c.alias(n) for n, c in facts.items()])
+    return (keyed.dropDuplicates(["kind", "source_key", "fetched_at", "landed_at", "body_sha"])
+            .drop("body_sha"))
+
+
 def trimmed_key(col: str = "source_key") -> F.Column:
     return F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
 
