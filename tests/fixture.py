@@ -73,7 +73,7 @@ def reading_rows(extra=()):
 
 
 def write_tables(spark: SparkSession, folder: str, readings_extra=(), stations_extra=(),
-                 cities_extra=()) -> str:
+                 cities_extra=(), payloads=()) -> str:
     """Write the example network (plus extra rows) as a tables folder."""
     stations = [(c, s, la, lo, ac, "Poland", st, n) for c, s, la, lo, ac, n, st in STATIONS]
     tables = {
@@ -82,7 +82,7 @@ def write_tables(spark: SparkSession, folder: str, readings_extra=(), stations_e
         "cities": (CITIES + list(cities_extra), schemas.CITIES),
         "city_stations": (stations + list(stations_extra), schemas.CITY_STATIONS),
         "readings": (reading_rows(readings_extra), schemas.RAW_READINGS),
-        "payloads": ([], schemas.PAYLOADS),
+        "payloads": (list(payloads), schemas.PAYLOADS),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
