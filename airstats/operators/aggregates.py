@@ -205,3 +205,18 @@ def peak_readings(rows: DataFrame, a=None, b=None) -> DataFrame:
 def high_water_marks(starts: DataFrame) -> DataFrame:
     """Per station the latest stored interval start."""
     return starts.groupBy("station_id").agg(F.max("from_ts").alias("latest_from_ts"))
+
+
+def exceedance_days(rows: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Per station, limited code and UTC year: days whose daily mean reached the
+    limit, out of the days with data (the figure air-quality rules cap per year)."""
+    limited = F.broadcast(parameters.where(F.col("limit_value").isNotNull())
+                          .select("param", "limit_value"))
+    daily = (rows.join(limited, "param")
+             .groupBy("station_id", "param", "limit_value", utc_day("from_ts").alias("day"))
+             .agg(F.avg("value").alias("daily_mean")))
+    return (daily.groupBy("station_id", "param", F.year("day").alias("year"))
+            .agg(F.sum((F.col("daily_mean") >= F.col("limit_value")).cast("int"))
+                 .cast("int").alias("exceed_days"),
+                 F.count(F.lit(1)).cast("int").alias("days_with_data"),
+                 F.max("daily_mean").alias("max_daily_mean")))

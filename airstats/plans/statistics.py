@@ -441,3 +441,21 @@ SELECT v.station_id, v.param, v.from_ts, v.value, s2.limit_line,
 FROM v JOIN s2 USING (station_id, param)
 WHERE v.from_ts BETWEEN TIMESTAMP '2024-12-01 00:00:00' AND TIMESTAMP '2024-12-07 23:00:00'
 """
+
+
+def exceedance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed station, limited code and year: days whose daily mean reached the limit."""
+    t = Tables(spark, tables_dir)
+    return agg.exceedance_days(rd.listed_readings(t.readings, t.city_stations), t.parameters)
+
+
+EXCEEDANCE_DAYS_SQL = f"""
+WITH d AS (SELECT station_id, v.param, p.limit_value, CAST(from_ts AS DATE) AS day,
+                  avg(value) AS m
+           FROM ({LISTED_READINGS_SQL}) v JOIN parameters p ON p.param = v.param
+           WHERE p.limit_value IS NOT NULL GROUP BY ALL)
+SELECT station_id, param, CAST(year(day) AS INTEGER) AS year,
+       CAST(sum(CASE WHEN m >= limit_value THEN 1 ELSE 0 END) AS INTEGER) AS exceed_days,
+       CAST(count(*) AS INTEGER) AS days_with_data, max(m) AS max_daily_mean
+FROM d GROUP BY station_id, param, year(day)
+"""

@@ -17,7 +17,8 @@ JOBS = [getattr(m, n) for m, names in [
                   "exceedance_hours", "latest_conditions", "peak_reading",
                   "peak_reading_in_range", "latest_reading_time", "station_timestamps",
                   "all_timestamps", "station_parameters", "station_readings",
-                  "readings_in_range", "exceedance_report", "station_drilldown"]),
+                  "readings_in_range", "exceedance_report", "station_drilldown",
+                  "exceedance_days"]),
     (stations, ["scan_stations", "stations_in_city", "station_directory", "shared_stations",
                 "province_stations", "stations_without_readings", "station_list_audit"]),
     (audits, ["repeated_readings", "unknown_codes", "orphan_readings", "hour_drift_audit",

@@ -35,6 +35,7 @@ CASES = [
     (st.readings_in_range, st.READINGS_IN_RANGE_SQL),
     (st.exceedance_report, st.EXCEEDANCE_REPORT_SQL),
     (st.station_drilldown, st.STATION_DRILLDOWN_SQL),
+    (st.exceedance_days, st.EXCEEDANCE_DAYS_SQL),
 ]
 
 
