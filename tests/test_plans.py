@@ -41,3 +41,23 @@ def test_plan_is_jvm_only_without_nested_loops(spark, job, capsys):
     plan = capsys.readouterr().out
     found = [f for f in FORBIDDEN if f in plan]
     assert not found, found
+
+
+PUSHDOWN = [
+    (statistics.city_report, ["EqualTo(param,PM10)"]),
+    (statistics.exceedance_report, ["EqualTo(param,PM10)"]),
+    (statistics.station_readings, ["EqualTo(station_id,2001)", "EqualTo(param,PM10)"]),
+    (series.pm_ratio, ["In(param, [PM10,PM25])"]),
+]
+
+
+@pytest.mark.parametrize("job,pushed", PUSHDOWN, ids=[p[0].__name__ for p in PUSHDOWN])
+def test_filters_reach_the_scan_and_columns_are_pruned(spark, job, pushed, capsys):
+    job(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    scans = [line for line in plan.splitlines() if "readings.parquet" in line]
+    assert scans, plan
+    for p in pushed:
+        assert any(p in line for line in scans), (p, scans)
+    # The drifted hour column is never read.
+    assert all("hour:int" not in line for line in scans)
