@@ -81,3 +81,40 @@ def test_station_history_merge_is_idempotent_and_closes_versions(spark, scratch_
     full = spark_rows(co.station_versions(spark, d))[1]
     assert same_bag(once, twice) is None
     assert same_bag(once, full) is None
+
+
+def test_merge_by_station_rewrites_only_touched_days(spark, scratch_dir):
+    import json
+    from datetime import datetime, timezone
+
+    from airstats.operators import readings as rd
+    from tests.fixture import write_tables
+
+    # Made-up station 777 with stored rows on 2019-12-20 only, and a newer
+    # response for it covering the same day.
+    t0 = datetime(2019, 12, 21, tzinfo=timezone.utc)
+    body = json.dumps({"history": [{"fromDateTime": "2019-12-20T05:00:00.000Z",
+                                    "tillDateTime": "2019-12-20T06:00:00.000Z",
+                                    "values": [{"name": "PM10", "value": 7.0}]}]})
+    d = write_tables(spark, os.path.join(scratch_dir, "t"),
+                     readings_extra=[(777, "2019-12-20T04:00:00.000Z", "2019-12-20T05:00:00.000Z",
+                                      "PM10", 3.0, None)],
+                     payloads=[("readings", "777", t0, t0, body)])
+    st = os.path.join(scratch_dir, "store")
+    store.overwrite_readings(rd.valid_readings(spark.read.parquet(
+        os.path.join(d, "readings.parquet"))), st)
+
+    def listing():
+        return {day: sorted(f for f in os.listdir(os.path.join(st, day)) if f.endswith(".parquet"))
+                for day in sorted(os.listdir(st)) if day.startswith("day=")}
+
+    before = listing()
+    out = ig.replace_by_station(spark, spark.read.parquet(os.path.join(d, "payloads.parquet")), st)
+    after = listing()
+    assert before.keys() == after.keys() == {"day=2019-12-20", "day=2019-12-29", "day=2019-12-30"}
+    assert after["day=2019-12-20"] != before["day=2019-12-20"]
+    assert after["day=2019-12-29"] == before["day=2019-12-29"]
+    assert after["day=2019-12-30"] == before["day=2019-12-30"]
+    rows = sorted((r.station_id, r.value) for r in out.where(F.col("station_id") == 777).collect())
+    assert rows == [(777, 7.0)]
+    assert out.count() == 28
