@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstats.llm.shared import text_or_empty, words
+from airstats.llm.shared import cut, text_or_empty, words
 
 #: Leading words of a line that lead to its leaf.
 DEPTH = 3
@@ -49,8 +49,8 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     Copies of a whole text count as one document, so they stay whole.
     """
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.withColumn("fixed", fixed_words(F.col("line"))).select(
-        "doc_id", "text_hash", "place", F.explode(templates(F.col("fixed"))).alias("template"))
+    lines = cut(lines.withColumn("fixed", fixed_words(F.col("line"))).select(
+        "doc_id", "text_hash", "place", F.explode(templates(F.col("fixed"))).alias("template")))
     recurring = (lines.groupBy("template").agg(
         F.min(F.struct("doc_id", "text_hash", "place")).alias("first"), F.min("text_hash").alias("least"), F.max("text_hash").alias("most"))
         .where("least <> most").select("template", F.col("first.text_hash").alias("first_hash"), F.col("first.place").alias("first_place")))
@@ -65,7 +65,8 @@ def drop_recurring_lines(documents: DataFrame, dropped: str | None = None) -> Da
     names a column to add with the number of lines that went.
     """
     at, text = "_text_hash", F.col("text")
-    drops = recurring_lines(documents.select("doc_id", "text").where("text is not null")).select(
+    # Stored first, so that the join can split a partition that many copies of one text fill.
+    drops = cut(recurring_lines(documents.select("doc_id", "text").where("text is not null"))).select(
         F.col("text_hash").alias(at), F.col("places").alias("_places"))
     joined = documents.withColumn(at, F.xxhash64(text_or_empty())).join(drops, at, "left")
     lines = F.when(F.col("_places").isNotNull(), F.split(text, "\n"))

@@ -143,8 +143,9 @@ def replace_entities(documents: DataFrame, key: str, replaced: str | None = None
     # Rows are told apart by their text: equal texts change alike.
     entities = documents.select(F.xxhash64("text").alias("_text"), F.posexplode(F.array_distinct(found)).alias("_at", "entity"))
     entities = cut(entities.distinct())
-    pairs = entities.join(surrogates(entities, key), "entity").groupBy("_text").agg(
-        F.sort_array(F.collect_list(F.struct("_at", "surrogate"))).alias("_new"))
+    # Stored first, so that the join can split a partition that many copies of one text fill.
+    pairs = cut(entities.join(surrogates(entities, key), "entity").groupBy("_text").agg(
+        F.sort_array(F.collect_list(F.struct("_at", "surrogate"))).alias("_new")))
     joined = documents.withColumn("_text", F.xxhash64(text_or_empty())).join(pairs, "_text", "left")
     held = joined.withColumn("_found", F.when(F.col("_new").isNotNull(), found)).withColumn("_gaps", F.when(F.col("_new").isNotNull(), gaps))
     held = held.withColumn("_names", F.array_distinct("_found"))
