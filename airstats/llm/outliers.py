@@ -34,6 +34,8 @@ VECTOR = {
     "repeats": "ln(1 + 100 * n_repeat_words / (1 + n_words))",
 }
 GROUP = ["lang", "source"]
+#: Parts that each group's rows are dealt into, as one source may hold a third of all documents.
+SALTS, KEY = 32, ["group", "salt"]
 
 
 def _sum(values: str | Column, size) -> Column:
@@ -90,6 +92,11 @@ def _estimate(subset: DataFrame) -> DataFrame:
     return known.drop(*[f"cov_{i}_{j}" for i, j in pairs])
 
 
+def _salted(groups: DataFrame) -> DataFrame:
+    """A row for each part of each group."""
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def robust_distances(statistics: DataFrame) -> DataFrame:
     """Adds ``distance``, the squared robust distance of each row from its language and source; null in small groups."""
     group = F.to_json(F.struct(*GROUP))  # never null, so a null language is a group too
@@ -97,15 +104,15 @@ def robust_distances(statistics: DataFrame) -> DataFrame:
     near = rows.groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5, 1000).alias(f"mean_{x}") for x in VECTOR])
     near = near.where(F.col("n") >= MIN_GROUP).drop("n")
     # The first subset is closest to the medians.
-    measured = rows.join(near, "group").withColumn("distance", sum((F.abs(F.col(x) - F.col(f"mean_{x}")) for x in VECTOR), F.lit(0.0)))
+    measured = rows.join(_salted(near), KEY).withColumn("distance", sum((F.abs(F.col(x) - F.col(f"mean_{x}")) for x in VECTOR), F.lit(0.0)))
     for _ in range(STEPS + 1):
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", SUBSET, 1000).alias("limit"))
-        within = measured.join(limits, "group").where("distance <= limit").select("group", *VECTOR)
+        within = measured.join(_salted(limits), KEY).where("distance <= limit").select("group", *VECTOR)
         estimate = cut(_estimate(within))
-        measured = rows.join(estimate, "group").withColumn("distance", _distance())
+        measured = rows.join(_salted(estimate), KEY).withColumn("distance", _distance())
     # The subset's covariance is too small for the whole; the median distance says by how much.
     scale = measured.groupBy("group").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN).alias("scale"))
-    scaled = rows.join(estimate.join(scale, "group"), "group", "left")
+    scaled = rows.join(_salted(estimate.join(scale, "group")), KEY, "left")
     return scaled.select(*statistics.columns, (_distance() / F.greatest("scale", F.lit(1.0))).alias("distance"))
 
 
