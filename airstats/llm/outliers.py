@@ -100,7 +100,8 @@ def _salted(groups: DataFrame) -> DataFrame:
 def robust_distances(statistics: DataFrame) -> DataFrame:
     """Adds ``distance``, the squared robust distance of each row from its language and source; null in small groups."""
     group = F.to_json(F.struct(*GROUP))  # never null, so a null language is a group too
-    rows = cut(statistics.withColumns({k: F.expr(v) for k, v in VECTOR.items()} | {"group": group}))
+    rows = cut(statistics.withColumns({k: F.expr(v) for k, v in VECTOR.items()} | {
+        "group": group, "salt": F.pmod(F.hash("doc_id", "word_chars"), F.lit(SALTS))}))
     near = rows.groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5, 1000).alias(f"mean_{x}") for x in VECTOR])
     near = near.where(F.col("n") >= MIN_GROUP).drop("n")
     # The first subset is closest to the medians.
