@@ -35,14 +35,17 @@ def parse_instant(text: Column | str) -> Column:
     """Timestamp written in ``text``, or null when it is not a strict instant.
 
     The text must have the exact shape (``LIKE`` on fixed positions, a digit
-    first, so no sign or padding); the cast then accepts only digits in every
-    field and rejects impossible dates and times, which together equal
+    first, so no sign or padding, and three digits of milliseconds, as the
+    cast would take blanks or a zone name there); the cast then accepts only
+    digits in every other field and rejects impossible dates and times, which
+    together equal
     ``INSTANT_REGEX`` plus ``try_to_timestamp`` with ``INSTANT_PATTERN`` at
     about half the cost.
     """
     t = _col(text)
     first = F.substring(t, 1, 1)
-    shaped = t.like(INSTANT_SHAPE) & (first >= F.lit("0")) & (first <= F.lit("9"))
+    shaped = t.like(INSTANT_SHAPE) & (first >= F.lit("0")) & (first <= F.lit("9")) \
+        & (F.translate(F.substring(t, 21, 3), "0123456789", "") == "")
     return F.when(shaped, t.try_cast("timestamp"))
 
 

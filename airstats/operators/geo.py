@@ -16,6 +16,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstats.sources.workspace import stored
 from airstats.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 
 
@@ -124,7 +125,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
                          "label", "left")
                .select("id", F.least("label", F.coalesce("l2", "label")).alias("label")))
         if checkpoint:
-            hop = hop.checkpoint()
+            hop = stored(hop)
         changed = (hop.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = hop

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstats.sources.store import read_or_empty
-from pyspark.sql import types as T
+from airstats.sources.workspace import stored
 
 ATTRIBUTES = ["latitude", "longitude", "address_city", "country", "street", "number"]
 
@@ -46,25 +47,23 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("station_id"), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
-def merge_versions(spark: SparkSession, new_versions: DataFrame, history_dir: str) -> DataFrame:
-    """Merge versions into the stored history, closing superseded versions.
+def merge_observations(spark: SparkSession, observations: DataFrame, history_dir: str) -> DataFrame:
+    """Add observations (station_id, observed_at, attributes) to the stored history;
+    returns the versions that all stored observations give.
 
-    Stored versions re-enter as observations at their start, so merging is
-    the same collapse over the union. The table is partitioned by a hash
-    bucket of the station id and only the buckets of stations with new
-    versions are read and rewritten (dynamic partition overwrite).
+    The store keeps every distinct observation, so the versions are the same
+    whatever order observations arrive in. It is partitioned by a hash bucket
+    of the station id, and only the buckets of observed stations are read and
+    rewritten (dynamic partition overwrite).
     """
-    stored_schema = T.StructType(VERSIONS.fields + [T.StructField("bucket", T.IntegerType())])
-    old = read_or_empty(spark, history_dir, stored_schema)
-    new = new_versions.withColumn("bucket", _bucket())
-    touched = new.select("bucket").distinct()
-    old_touched = old.join(F.broadcast(touched), "bucket", "left_semi")
-
-    def as_obs(v):
-        return v.select("station_id", F.col("valid_from").alias("observed_at"), *ATTRIBUTES)
-
-    merged = (observations_to_versions(as_obs(old_touched).unionByName(as_obs(new)))
-              .withColumn("bucket", _bucket()).checkpoint())
+    columns = ["station_id", "observed_at", *ATTRIBUTES]
+    kept = T.StructType([T.StructField("observed_at", T.TimestampType()) if f.name == "valid_from" else f
+                         for f in VERSIONS.fields if f.name not in ("valid_to", "is_current")]
+                        + [T.StructField("bucket", T.IntegerType())])
+    new = observations.select(*columns).withColumn("bucket", _bucket())
+    touched = F.broadcast(new.select("bucket").distinct())  # HISTORY_BUCKETS rows at most
+    old = read_or_empty(spark, history_dir, kept).join(touched, "bucket", "left_semi")
+    merged = stored(old.select(*columns, "bucket").unionByName(new).distinct())
     (merged.repartition("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_dir))
-    return spark.read.schema(stored_schema).parquet(history_dir).drop("bucket")
+    return observations_to_versions(spark.read.schema(kept).parquet(history_dir).drop("bucket"))

@@ -113,16 +113,17 @@ def daily_profiles(hourly: DataFrame) -> DataFrame:
 def profile_kind(centre: list[float]) -> str:
     """Name a cluster centre's daily shape.
 
-    Traffic sites peak in the morning rush (6-9 h UTC) and again in the
-    afternoon; heating sites peak in the evening and night (17-23 h); flat
-    shapes are background sites.
+    Traffic sites have a peak of its own in the morning rush (6-9 h UTC),
+    above both the night before and the midday after; other sites that vary
+    are heating sites, which peak in the evening; flat shapes are background
+    sites.
     """
     amp = max(centre) - min(centre)
     if amp < 0.25:
         return "background"
     morning = sum(centre[6:10]) / 4
-    evening = sum(centre[17:24]) / 7
-    return "traffic" if morning >= evening else "heating"
+    around = max(sum(centre[1:5]) / 4, sum(centre[11:15]) / 4)
+    return "traffic" if morning - around >= 0.1 * amp else "heating"
 
 
 # --- Fault detection ---------------------------------------------------------

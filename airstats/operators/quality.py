@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airstats.operators.joins import broadcast_if_small
 from airstats.operators.readings import value_is_usable
+from airstats.sources.payloads import trimmed_key
 
 
 def repeated_readings(valid: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def unknown_codes(valid: DataFrame, parameters: DataFrame) -> DataFrame:
     per = unknown.groupBy("param").agg(F.count(F.lit(1)).alias("n"),
                                        F.count_distinct("station_id").alias("n_stations"))
     suggest = F.broadcast(codes.select(F.col("param").alias("suggested")))
-    return (per.join(suggest, F.upper(F.trim(F.col("param"))) == F.col("suggested"), "left")
+    return (per.join(suggest, F.upper(trimmed_key("param")) == F.col("suggested"), "left")
             .select("param", "n", "n_stations", "suggested"))
 
 

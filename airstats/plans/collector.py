@@ -154,15 +154,15 @@ def station_versions(spark: SparkSession, tables_dir: str,
                      history_dir: str | None = None) -> DataFrame:
     """Slowly changing history of station attributes seen in list responses.
 
-    The versions are merged into a stored history table (a fresh one unless
-    ``history_dir`` is given), closing each station's previous version.
+    What the responses say is merged into a stored history table (a fresh one
+    unless ``history_dir`` is given), in any order.
     """
-    from airstats.operators.history import merge_versions, observations_to_versions
+    from airstats.operators.history import merge_observations
 
     obs = pl.station_observations(Tables(spark, tables_dir).payloads) \
             .select("station_id", F.col("fetched_at").alias("observed_at"), *ATTRIBUTES)
     history_dir = history_dir or fresh_folder(spark, "station-history")
-    return merge_versions(spark, observations_to_versions(obs), history_dir)
+    return merge_observations(spark, obs, history_dir)
 
 
 STATION_VERSIONS_SQL = """

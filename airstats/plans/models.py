@@ -59,8 +59,8 @@ def station_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 3,
     'heating' (evening and night peak) or 'background' (flat).
     """
     t = Tables(spark, tables_dir)
-    hourly = _hourly(rd.listed_readings(t.readings.where(F.col("param") == "PM10"),
-                                        t.city_stations))
+    hourly = _hourly(mo.plausible(rd.listed_readings(t.readings.where(F.col("param") == "PM10"),
+                                                     t.city_stations)))
     prof = mo.daily_profiles(hourly.withColumn("hod", F.pmod("h", F.lit(24)).cast("int")))
     cols = [f"h{i}" for i in range(24)]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(prof).cache()
@@ -89,13 +89,13 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str, stuck_hours: int
       predicts, over a trailing three-day window.
     """
     t = Tables(spark, tables_dir)
-    # One pass over the readings: hourly means and whether a failure value occurred.
+    # One pass over the readings: hourly means without failure values, and whether one occurred.
+    failed = F.col("value").isin(*mo.SENTINEL_VALUES)
     hourly = (rd.listed_readings(t.readings, t.city_stations)
               .groupBy("station_id", "param", hour_index("from_ts").alias("h"))
-              .agg(F.avg("value").alias("v"),
-                   F.max(F.col("value").isin(*mo.SENTINEL_VALUES)).alias("sentinel"))
+              .agg(F.avg(F.when(~failed, F.col("value"))).alias("v"), F.max(failed).alias("sentinel"))
               .cache())
-    stuck = (mo.stuck_runs(hourly, stuck_hours)
+    stuck = (mo.stuck_runs(hourly.where(F.col("v").isNotNull()), stuck_hours)
              .select("station_id", "param", _ts(F.col("h1")).alias("start_ts"),
                      _ts(F.col("h2")).alias("end_ts"), F.lit("stuck").alias("fault"),
                      F.col("n").cast("double").alias("score")))
@@ -169,7 +169,8 @@ def missing_value_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly PM10 and PM25 per listed station with missing hours filled by a learned
     model from the partner code and neighbouring stations."""
     t = Tables(spark, tables_dir)
-    hourly = _hourly(rd.listed_readings(t.readings, t.city_stations), with_param=True).cache()
+    known = rd.listed_readings(t.readings, t.city_stations).where(~F.col("value").isin(*mo.SENTINEL_VALUES))
+    hourly = _hourly(known, with_param=True).cache()
     out = impute_hourly(hourly, broadcast_if_small(rd.membership(t.city_stations)))
     return out.select("station_id", "param", _ts(F.col("h")).alias("hour_ts"), "value",
                       "imputed", "method")

@@ -267,7 +267,10 @@ s AS (SELECT city_id, count(*) AS n_listed FROM m GROUP BY city_id),
 a AS (SELECT DISTINCT station_id, date_trunc('hour', from_ts) AS hour_ts
       FROM ({VALID_READINGS_SQL}) v),
 r AS (SELECT m.city_id, hour_ts, count(*) AS n_reporting FROM a JOIN m USING (station_id)
-      GROUP BY ALL)
-SELECT city_id, hour_ts, n_reporting, n_listed, n_reporting / n_listed AS uptime
-FROM r JOIN s USING (city_id)
+      GROUP BY ALL),
+g AS (SELECT city_id, n_listed, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_ts
+      FROM s, (SELECT min(hour_ts) AS lo, max(hour_ts) AS hi FROM r))
+SELECT g.city_id, g.hour_ts, coalesce(n_reporting, 0) AS n_reporting, n_listed,
+       coalesce(n_reporting, 0) / n_listed AS uptime
+FROM g LEFT JOIN r USING (city_id, hour_ts)
 """

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstats.functions.time import in_period
+from airstats.functions.time import in_period, utc_hour
 from airstats.operators import aggregates as agg
 from airstats.operators import readings as rd
 from airstats.operators.reports import exceedance_report as _exceedance_report
 from airstats.operators.reports import require_limit
 from airstats.operators.series import drilldown
-from airstats.plans.common_sql import (CITY_READINGS_SQL, LISTED_READINGS_SQL,
+from airstats.plans.common_sql import (CITY_READINGS_SQL, LISTED_READINGS_SQL, VALID_READINGS_SQL,
                                        TYPED_READINGS_SQL)
 from airstats.sources.tables import Tables
 
@@ -459,3 +459,43 @@ SELECT station_id, param, CAST(year(day) AS INTEGER) AS year,
        CAST(count(*) AS INTEGER) AS days_with_data, max(m) AS max_daily_mean
 FROM d GROUP BY station_id, param, year(day)
 """
+
+
+def city_lookup(spark: SparkSession, tables_dir: str, city_id: str | None = None, param: str | None = None,
+                station_id: int = 2001) -> DataFrame:
+    """One city's readings, peak reading and peak hour per code, or for one code.
+
+    Without a city, the first one whose list holds ``station_id``. The city's
+    stations and the code are filters of the readings scan.
+    """
+    t = Tables(spark, tables_dir)
+    if city_id is None:
+        city_id = t.city_stations.where(F.col("station_id") == station_id).agg(F.min("city_id")).first()[0]
+    # A list holds at most the 50 nearest stations.
+    stations = [r[0] for r in t.city_stations.where(F.col("city_id") == city_id).select("station_id").distinct().collect()]
+    raw = t.readings.where(F.col("station_id").isin(stations))
+    rows = rd.valid_readings(raw if param is None else raw.where(F.col("param") == param))
+    peak = F.max(F.struct("value", (-F.unix_micros("from_ts")).alias("at"), (-F.col("station_id")).alias("station")))
+    hours = rows.groupBy("param", utc_hour("from_ts").alias("hour")).agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean"), peak.alias("peak"))
+    best = hours.groupBy("param").agg(F.sum("n").alias("n"), F.max("peak").alias("peak"),
+                                      F.max(F.struct("mean", (-F.col("hour")).alias("hour"))).alias("best"))
+    limits = F.broadcast(t.parameters.select("param", "limit_value"))
+    return best.join(limits, "param", "left").select(
+        F.lit(city_id).alias("city_id"), "param", "limit_value", "n", F.col("peak.value").alias("peak_value"),
+        (-F.col("peak.station")).alias("peak_station_id"), F.timestamp_micros(-F.col("peak.at")).alias("peak_from_ts"),
+        (-F.col("best.hour")).alias("peak_hour"), F.col("best.mean").alias("hour_avg"))
+
+
+CITY_LOOKUP_SQL = f"""
+WITH c AS (SELECT min(city_id) AS city_id FROM city_stations WHERE station_id = 2001),
+r AS (SELECT c.city_id, v.* FROM ({VALID_READINGS_SQL}) v, c
+      WHERE station_id IN (SELECT station_id FROM city_stations WHERE city_id = c.city_id)),
+h AS (SELECT param, hour(from_ts) AS hour, avg(value) AS mean FROM r GROUP BY ALL),
+b AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY param ORDER BY mean DESC, hour) = 1),
+p AS (SELECT *, count(*) OVER (PARTITION BY param) AS n FROM r
+      QUALIFY row_number() OVER (PARTITION BY param ORDER BY value DESC, from_ts, station_id) = 1)
+SELECT p.city_id, p.param, limit_value, p.n, p.value AS peak_value, p.station_id AS peak_station_id,
+       p.from_ts AS peak_from_ts, b.hour AS peak_hour, b.mean AS hour_avg
+FROM p JOIN b USING (param) LEFT JOIN parameters USING (param)
+"""

@@ -52,28 +52,32 @@ def station_key(col: str = "source_key") -> F.Column:
     return F.when(k.rlike(INTEGER_KEY_REGEX), k.try_cast("bigint"))
 
 
-def _object_check(body: F.Column) -> F.Column:
-    """True when ``body`` is one well-formed JSON object."""
-    probe = F.from_json(body, T.StructType([T.StructField(_CORRUPT, T.StringType())]),
-                        _PARSE_OPTIONS)
-    return body.isNotNull() & probe.isNotNull() & probe[_CORRUPT].isNull()
+_VALUES = T.StructType([
+    T.StructField("a", T.ArrayType(T.StringType())),
+    T.StructField(_CORRUPT, T.StringType()),
+])
+
+
+def _is_one(body: F.Column, bracket: str) -> F.Column:
+    """True when ``body`` is one well-formed JSON value that starts with ``bracket``.
+
+    The parser alone would ignore text after a value, so the body is read as
+    the first of exactly two elements, the second being a marker.
+    """
+    probe = F.from_json(F.concat(F.lit('{"a":['), body, F.lit(",0]}")), _VALUES, _PARSE_OPTIONS)
+    whole = probe[_CORRUPT].isNull() & (F.size(probe["a"]) == 2) & (F.get(probe["a"], 1) == "0")
+    return F.coalesce(whole & F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith(bracket), F.lit(False))
 
 
 def parse_readings_body(df: DataFrame) -> DataFrame:
     """Adds ``is_object`` (well-formed JSON object) and ``history`` (parsed elements)."""
     body = F.col("body")
-    return (df.withColumn("is_object", _object_check(body))
+    return (df.withColumn("is_object", _is_one(body, "{"))
             .withColumn("history", F.when(F.col("is_object"),
                                           F.from_json(body, schemas.READINGS_BODY,
                                                       _PARSE_OPTIONS)["history"])))
 
 
-_STATIONS_WRAPPER = T.StructType([
-    T.StructField("a", T.ArrayType(T.StringType())),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
-
 def parse_stations_body(df: DataFrame) -> DataFrame:
     """Adds ``is_array`` (the body is a JSON array) and ``elements`` (parsed objects).
 
@@ -82,8 +86,8 @@ def parse_stations_body(df: DataFrame) -> DataFrame:
     then parsed as a station object (non-objects give null fields).
     """
     wrapped = F.from_json(F.concat(F.lit('{"a":'), F.col("body"), F.lit("}")),
-                          _STATIONS_WRAPPER, _PARSE_OPTIONS)
-    is_array = wrapped.isNotNull() & wrapped[_CORRUPT].isNull() & wrapped["a"].isNotNull()
+                          _VALUES, _PARSE_OPTIONS)
+    is_array = _is_one(F.col("body"), "[") & wrapped["a"].isNotNull()
     return (df.withColumn("_w", wrapped)
             .withColumn("is_array", F.coalesce(is_array, F.lit(False)))
             .withColumn("elements", F.when(F.col("is_array"), F.transform(
@@ -102,8 +106,8 @@ def readings_responses(payloads: DataFrame) -> DataFrame:
 def value_count(history: F.Column) -> F.Column:
     """Number of values over all history elements (0 for none or an empty history)."""
     return F.coalesce(F.aggregate(history, F.lit(0),
-                                  lambda acc, h: acc + F.coalesce(F.size(h["values"]), F.lit(0))
-                                  .cast("int")), F.lit(0))
+                                  lambda acc, h: acc + F.when(h["values"].isNull(), 0)
+                                  .otherwise(F.size(h["values"]))), F.lit(0))
 
 
 def candidates(responses: DataFrame) -> DataFrame:

@@ -50,15 +50,32 @@ def read_readings_store(spark: SparkSession, path: str) -> DataFrame:
             .where(F.col("station_id").isNotNull()))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table was written at ``path`` before."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as e:
+        if any(x in str(e) for x in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            return False
+        raise
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows dealt out by day, code and station, so that a day's rows meet in as few
+    tasks, and so files, as their volume needs; a busy day is split."""
+    return rows.repartitionByRange("day", "param", "station_id").sortWithinPartitions(*STORE_SORT)
+
+
 def append_readings(rows: DataFrame, path: str) -> None:
     """Append typed readings to the store, into their day partitions."""
-    (to_store_rows(rows).sortWithinPartitions(*STORE_SORT)
+    (_by_day(to_store_rows(rows))
      .write.mode("append").partitionBy("day").parquet(path))
 
 
 def overwrite_readings(rows: DataFrame, path: str) -> None:
     """Replace the whole store with ``rows``."""
-    (to_store_rows(rows).sortWithinPartitions(*STORE_SORT)
+    (_by_day(to_store_rows(rows))
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
@@ -73,7 +90,7 @@ def overwrite_reading_days(spark: SparkSession, rows: DataFrame, days: DataFrame
     empty = days.select("day").distinct().join(new.select("day").distinct(), "day", "left_anti")
     tomb = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                           for f in schemas.READINGS_STORE.fields if f.name != "day"], "day")
-    (new.unionByName(tomb).sortWithinPartitions(*STORE_SORT)
+    (_by_day(new.unionByName(tomb))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
@@ -103,7 +120,18 @@ def write_station_store(lists: DataFrame, path: str) -> None:
     lists.select(*STATION_COLUMNS).write.mode("overwrite").partitionBy("city_id").parquet(path)
 
 
-def append_rejects(rejects: DataFrame, path: str) -> None:
+def new_rejects(rejects: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rejects that ``stored`` does not hold yet, so that a repeated response adds none."""
+    same = F.sha2(F.to_json(F.struct("kind", "source_key", "fetched_at", "reason", "from_datetime",
+                                     "param", F.col("value").cast("string").alias("value"))), 256)
+    known = stored.select(same.alias("_reject")).distinct()
+    return rejects.withColumn("_reject", same).join(known, "_reject", "left_anti").drop("_reject")
+
+
+def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Append the rejects that the table at ``path`` does not hold yet."""
+    if exists(spark, path):
+        rejects = new_rejects(rejects, spark.read.parquet(path))
     rejects.write.mode("append").parquet(path)
 
 

@@ -10,20 +10,22 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Taken from the context, else from ``spark.checkpoint.dir``. When neither
-    is set, a folder under the SQL warehouse (the cluster's shared table
-    location) is configured as the checkpoint folder for the session.
+    is set, a local session gets a folder under its SQL warehouse; on a
+    cluster that could be one machine's own disk, so it is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
@@ -33,3 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the checkpoint folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, stored under the checkpoint folder, without their lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

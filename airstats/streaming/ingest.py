@@ -6,9 +6,8 @@ that are strictly later. The marks come from the raw history (once per run)
 and from the store itself, read only from the earliest day the batch
 touches, so a replayed payload or a re-run micro-batch writes nothing and
 the result does not depend on how arrivals are cut into micro-batches.
-Identical payload rows landing in different micro-batches are dropped by a
-streaming de-duplication on a row hash, bounded by a watermark on
-``landed_at``.
+There is no watermark, so a response counts however late its file arrives.
+Rejects that an earlier micro-batch recorded are not recorded again.
 """
 
 from __future__ import annotations
@@ -25,16 +24,10 @@ from airstats.functions.time import utc_day
 from airstats.plans.ingest import STORE_COLUMNS, history_marks, stored_marks
 from airstats.sources import payloads as pl
 from airstats.sources import store
+from airstats.sources.workspace import stored
 from airstats.streaming.common import file_stream, run_available
 
 LANDING_ORDER = ("landed_at", "fetched_at")
-# How long identical payload copies are remembered after they land.
-DUPLICATE_HORIZON = "1 day"
-
-
-def _row_hash() -> F.Column:
-    return F.sha2(F.concat_ws("\u0001", "kind", "source_key", F.col("fetched_at").cast("string"),
-                              F.col("landed_at").cast("string"), "body"), 256)
 
 
 def ingest_readings_stream(spark: SparkSession, landing_dir: str, history: DataFrame | None,
@@ -42,26 +35,25 @@ def ingest_readings_stream(spark: SparkSession, landing_dir: str, history: DataF
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all landed payloads into the readings store; returns the store."""
     payloads = (file_stream(spark, landing_dir, schemas.PAYLOADS, max_files_per_trigger)
-                .where(F.col("kind") == "readings")
-                .withColumn("row_hash", _row_hash())
-                .withWatermark("landed_at", DUPLICATE_HORIZON)
-                .dropDuplicates(["row_hash", "landed_at"])
-                .drop("row_hash"))
+                .where(F.col("kind") == "readings"))
 
     # Marks of the raw history are computed once per run; the store's own
     # marks are read per micro-batch from the days the batch can affect.
     base = history_marks(history)
-    base = base.checkpoint() if base is not None else None
+    base = stored(base) if base is not None else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cands = pl.candidates(pl.readings_responses(batch)).persist()
         first = cands.where(F.col("reason").isNull()).agg(F.min(utc_day("from_ts"))).first()[0]
         first = first if first is not None else date.max
-        marks = stored_marks(spark, base, store_dir, first).checkpoint()
-        written = store.to_store_rows(ig.rows_to_write(cands, marks, LANDING_ORDER)).checkpoint()
+        marks = stored(stored_marks(spark, base, store_dir, first))
+        written = stored(store.to_store_rows(ig.rows_to_write(cands, marks, LANDING_ORDER)))
         store.append_readings(written, store_dir)
         rejects = pl.response_rejects(batch).unionByName(pl.value_rejects(cands))
         # One folder per micro-batch, overwritten if the batch runs again.
+        if batch_id and store.exists(spark, rejects_dir):
+            earlier = spark.read.parquet(rejects_dir).where(F.col("batch") < batch_id)
+            rejects = store.new_rejects(rejects, earlier)
         rejects.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
         cands.unpersist()
 

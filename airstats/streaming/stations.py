@@ -18,6 +18,7 @@ from airstats.plans.ingest import newest_lists
 from airstats.sources import payloads as pl
 from airstats.sources import store
 from airstats.sources.store import read_or_empty
+from airstats.sources.workspace import stored
 from airstats.streaming.common import file_stream, run_available
 
 APPLIED = T.StructType([T.StructField("city_id", T.StringType()),
@@ -55,20 +56,20 @@ def refresh_stations_stream(spark: SparkSession, landing_dir: str, cities: DataF
         newest = (ig.newest_per_key(resp.where(F.col("is_array")), "source_key")
                   .select(F.col("source_key").alias("city_id"), "fetched_at", "landed_at", "body"))
         applied = read_or_empty(spark, applied_dir, APPLIED)
-        wins = (_prefixed(newest, "n").join(_prefixed(applied, "a"), "city_id", "left")
+        wins = stored(_prefixed(newest, "n").join(_prefixed(applied, "a"), "city_id", "left")
                 .where(F.col("a_fetched").isNull() | _newer("n", "a"))
                 .select("city_id", F.col("n_fetched").alias("fetched_at"),
                         F.col("n_landed").alias("landed_at"), F.col("n_body").alias("body"))
-                ).checkpoint()
+                )
         if wins.limit(1).count() == 0:
             return
         as_payloads = wins.select(F.lit("stations").alias("kind"),
                                   F.col("city_id").alias("source_key"), "fetched_at",
                                   "landed_at", "body")
         rows, cleared = newest_lists(as_payloads, cities)
-        store.overwrite_station_cities(spark, rows.checkpoint(), cleared.checkpoint(), store_dir)
-        merged = (applied.join(wins.select("city_id"), "city_id", "left_anti")
-                  .unionByName(wins)).checkpoint()
+        store.overwrite_station_cities(spark, stored(rows), stored(cleared), store_dir)
+        merged = stored(applied.join(wins.select("city_id"), "city_id", "left_anti")
+                  .unionByName(wins))
         merged.write.mode("overwrite").parquet(applied_dir)
 
     run_available(stream, handle, checkpoint_dir)

@@ -43,6 +43,48 @@ def test_ingest_rerun_appends_nothing(spark, scratch_dir):
     assert store.read_readings_store(spark, st).count() == first
 
 
+def test_ingest_rerun_records_no_reject_twice(spark, scratch_dir):
+    d = data_dir("odd")
+    st, rj = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "rejects")
+    ig.ingest_readings(spark, d, st, rj)
+    once = spark.read.parquet(rj).count()
+    assert once > 0
+    ig.ingest_readings(spark, d, st, rj)
+    assert spark.read.parquet(rj).count() == once
+
+
+def test_replacing_leaves_other_rows_of_an_existing_store(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from tests.fixture import write_tables
+
+    # Made-up responses: the first for station 5555 and a city's list, the second for another.
+    at = datetime(2020, 1, 2, tzinfo=timezone.utc)
+    history = ('{"history": [{"fromDateTime": "2020-01-01T05:00:00.000Z", "tillDateTime": '
+               '"2020-01-01T06:00:00.000Z", "values": [{"name": "PM10", "value": 7.0}]}]}')
+    tables = [write_tables(spark, os.path.join(scratch_dir, key), payloads=[
+        ("readings", key, at, at, history), ("stations", city, at, at, '[{"id": %s}]' % key)])
+        for key, city in (("5555", "KATOWICE"), ("6666", "WROCLAW"))]
+    st, lists = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "lists")
+    for d in tables:
+        readings = ig.replace_station_readings(spark, d, st)
+        cities = ig.refresh_stations(spark, d, lists)
+    assert {5555, 6666} <= {r.station_id for r in readings.collect()}
+    listed = {(r.city_id, r.station_id) for r in cities.collect()}
+    assert {("KATOWICE", 5555), ("WROCLAW", 6666)} <= listed
+
+
+def test_store_files_follow_volume_not_tasks_times_days(spark, scratch_dir):
+    from airstats.operators import readings as rd
+
+    rows = rd.valid_readings(spark.read.parquet(os.path.join(data_dir("sf0.01"), "readings.parquet")))
+    st = os.path.join(scratch_dir, "store")
+    store.overwrite_readings(rows.repartition(16), st)
+    days = [d for d in os.listdir(st) if d.startswith("day=")]
+    files = sum(f.endswith(".parquet") for d in days for f in os.listdir(os.path.join(st, d)))
+    assert files <= len(days) + 16
+
+
 def test_migrate_keeps_plus_rejects_equal_stored(spark, scratch_dir):
     d = data_dir("odd")
     st, rj = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "rejects")
@@ -66,21 +108,20 @@ def test_refresh_twice_gives_the_same_table(spark, scratch_dir):
     assert same_bag(once, twice) is None
 
 
-def test_station_history_merge_is_idempotent_and_closes_versions(spark, scratch_dir):
-    from airstats.operators.history import merge_versions, observations_to_versions
+def test_station_history_does_not_depend_on_the_order_of_merges(spark, scratch_dir):
+    from airstats.operators.history import merge_observations
     from airstats.sources import payloads as pl
 
     d = data_dir("sf0.01")
-    hist = os.path.join(scratch_dir, "history")
     obs = pl.station_observations(spark.read.parquet(os.path.join(d, "payloads.parquet"))) \
             .select("station_id", F.col("fetched_at").alias("observed_at"), *co.ATTRIBUTES)
-    early = obs.where(F.col("observed_at") < F.lit("2024-12-28").cast("timestamp"))
-    merge_versions(spark, observations_to_versions(early), hist)
-    once = spark_rows(merge_versions(spark, observations_to_versions(obs), hist))[1]
-    twice = spark_rows(merge_versions(spark, observations_to_versions(obs), hist))[1]
     full = spark_rows(co.station_versions(spark, d))[1]
-    assert same_bag(once, twice) is None
-    assert same_bag(once, full) is None
+    part = F.pmod(F.xxhash64("observed_at"), F.lit(2))  # neither part is before the other
+    for n, order in enumerate([(0, 1), (1, 0, 0)]):
+        hist = os.path.join(scratch_dir, f"history{n}")
+        for i in order:
+            versions = merge_observations(spark, obs.where(part == i), hist)
+        assert same_bag(spark_rows(versions)[1], full) is None
 
 
 def test_merge_by_station_rewrites_only_touched_days(spark, scratch_dir):

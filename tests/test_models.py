@@ -57,8 +57,8 @@ def test_profile_clusters_are_a_k_means_fixed_point(spark):
 
     d = data_dir("sf0.1")
     t = Tables(spark, d)
-    hourly = pm._hourly(rd.listed_readings(t.readings.where(F.col("param") == "PM10"),
-                                           t.city_stations))
+    hourly = pm._hourly(mo.plausible(rd.listed_readings(t.readings.where(F.col("param") == "PM10"),
+                                                        t.city_stations)))
     prof = mo.daily_profiles(hourly.withColumn("hod", F.pmod("h", F.lit(24)).cast("int")))
     vec = {r.station_id: np.array([r[f"h{i}"] for i in range(24)]) for r in prof.collect()}
     got = {r.station_id: r.cluster for r in pm.station_profile_clusters(spark, d).collect()}

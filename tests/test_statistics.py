@@ -36,6 +36,7 @@ CASES = [
     (st.exceedance_report, st.EXCEEDANCE_REPORT_SQL),
     (st.station_drilldown, st.STATION_DRILLDOWN_SQL),
     (st.exceedance_days, st.EXCEEDANCE_DAYS_SQL),
+    (st.city_lookup, st.CITY_LOOKUP_SQL),
 ]
 
 

@@ -106,3 +106,15 @@ def test_latest_board_equals_batch_whatever_the_arrival_order(spark, tmp_path):
                                      str(tmp_path / "result"), str(tmp_path / "ck"), 1)
     batch = st.latest_conditions(spark, net).select("station_id", "param", "from_ts", "value")
     assert same_bag(spark_rows(board)[1], spark_rows(batch)[1]) is None
+
+
+def test_a_response_counts_however_late_its_file_arrives(spark, tmp_path):
+    new, old = T0 + timedelta(days=30), T0
+    landing, args = str(tmp_path / "in"), [str(tmp_path / x) for x in ("store", "rejects", "progress")]
+    rejected = '{"history": [{"fromDa'
+    for at, station in ((new, "1"), (new + timedelta(days=1), "1"), (old, "9")):
+        spark.createDataFrame([("readings", station, at, at, _body(0, 2, 1.0)), ("readings", "3", T0, T0, rejected)],
+                              schemas.PAYLOADS).coalesce(1).write.mode("append").parquet(landing)
+        out = ingest_readings_stream(spark, landing, None, *args)
+    assert {r.station_id for r in out.collect()} == {1, 9}
+    assert spark.read.parquet(args[1]).count() == 1  # the repeated reject counts once
