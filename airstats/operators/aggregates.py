@@ -220,3 +220,20 @@ def exceedance_days(rows: DataFrame, parameters: DataFrame) -> DataFrame:
                  .cast("int").alias("exceed_days"),
                  F.count(F.lit(1)).cast("int").alias("days_with_data"),
                  F.max("daily_mean").alias("max_daily_mean")))
+
+
+def city_exceedance_days(rows: DataFrame, members: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Per city and UTC year: days on which a listed station's daily mean reached the limit.
+
+    ``rows`` are readings of one code, ``members`` the (city_id, station_id)
+    pairs. The join with them sees one row per station and day. A mean that
+    only rounding keeps below the limit reaches it.
+    """
+    limited = F.broadcast(parameters.where(F.col("limit_value").isNotNull()).select("param", "limit_value"))
+    daily = (rows.join(limited, "param")
+             .groupBy("station_id", "limit_value", utc_day("from_ts").alias("day"))
+             .agg(F.avg("value").alias("mean")))
+    reached = F.col("mean") >= F.col("limit_value") - F.abs("limit_value") * 1e-9
+    per_day = daily.join(members, "station_id").groupBy("city_id", "day").agg(F.bool_or(reached).alias("reached"))
+    return (per_day.groupBy("city_id", F.year("day").alias("year"))
+            .agg(F.count_if("reached").alias("exceed_days"), F.count("*").alias("data_days")))

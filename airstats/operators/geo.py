@@ -103,6 +103,24 @@ def nearest_centre(points: DataFrame, centres: DataFrame, point_key: str = "stat
     return out
 
 
+def neighbour_agreement(hourly: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
+    """How each station's hourly values compare with those of the stations around it.
+
+    ``hourly`` has one ``value`` per ``station_id`` and ``hour``; ``stations`` has
+    ``station_id, lat, lon``. An hour counts when the station and a neighbour
+    have a value; the level around is the median of the neighbours' values.
+    """
+    near = pairs_within(stations, stations.withColumnRenamed("station_id", "neighbour_id"), radius_km,
+                        "station_id", "neighbour_id").where("station_id <> neighbour_id")
+    around = (hourly.withColumnRenamed("station_id", "neighbour_id")
+              .join(near.select("station_id", "neighbour_id"), "neighbour_id")
+              .groupBy("station_id", "hour").agg(F.median("value").alias("around")))
+    return (hourly.join(around, ["station_id", "hour"]).groupBy("station_id")
+            .agg(F.count("*").alias("n_hours"), F.median("value").alias("median_value"),
+                 F.median("around").alias("median_around"),
+                 F.median(F.abs(F.col("value") - F.col("around"))).alias("median_gap")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Component label (the smallest node id) of every node, by min-label propagation.
 

@@ -12,6 +12,7 @@ from airstats.operators.joins import broadcast_if_small
 from airstats.operators.stations import known_stations
 from airstats.plans.common_sql import VALID_READINGS_SQL, haversine_sql
 from airstats.sources.tables import Tables
+from airstats.sources.workspace import stored
 
 # Search radius and list length the station-list service uses for a city.
 LIST_RADIUS_KM = 5.0
@@ -127,3 +128,28 @@ def station_clusters(spark: SparkSession, tables_dir: str,
     return (labels.join(sizes, "label")
             .select(F.col("id").alias("station_id"), F.col("label").alias("cluster_id"),
                     "cluster_size"))
+
+
+def neighbour_agreement(spark: SparkSession, tables_dir: str, param: str = "PM10",
+                        radius_km: float = LIST_RADIUS_KM) -> DataFrame:
+    """Per known station: medians of its hourly values, of the level around it and of their gap,
+    to find sensors that read too high, too low or at random."""
+    t = Tables(spark, tables_dir)
+    hourly = (rd.valid_readings(t.readings.where(F.col("param") == param))
+              .groupBy("station_id", hour_index("from_ts").alias("hour")).agg(F.avg("value").alias("value")))
+    # Both sides of the comparison read these means.
+    return geo.neighbour_agreement(stored(hourly), _stations(t), radius_km)
+
+
+NEIGHBOUR_AGREEMENT_SQL = f"""
+WITH s AS ({KNOWN_STATIONS_SQL}),
+n AS (SELECT a.station_id, b.station_id AS neighbour_id FROM s a JOIN s b ON a.station_id <> b.station_id
+      WHERE {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 5.0),
+h AS (SELECT station_id, date_trunc('hour', from_ts) AS hour, avg(value) AS value
+      FROM ({VALID_READINGS_SQL}) v WHERE param = 'PM10' GROUP BY ALL),
+a AS (SELECT n.station_id, hour, median(value) AS around
+      FROM h JOIN n ON h.station_id = n.neighbour_id GROUP BY ALL)
+SELECT station_id, count(*) AS n_hours, median(value) AS median_value, median(around) AS median_around,
+       median(abs(value - around)) AS median_gap
+FROM h JOIN a USING (station_id, hour) GROUP BY station_id
+"""

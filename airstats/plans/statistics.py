@@ -461,6 +461,23 @@ FROM d GROUP BY station_id, param, year(day)
 """
 
 
+def city_exceedance_days(spark: SparkSession, tables_dir: str, param: str = "PM10") -> DataFrame:
+    """Per city and year: days on which any listed station's daily mean reached the limit."""
+    t = Tables(spark, tables_dir)
+    rows = rd.valid_readings(t.readings.where(F.col("param") == param))
+    return agg.city_exceedance_days(rows, rd.membership(t.city_stations), t.parameters)
+
+
+CITY_EXCEEDANCE_DAYS_SQL = f"""
+WITH d AS (SELECT city_id, station_id, CAST(from_ts AS DATE) AS day, avg(value) AS m
+           FROM ({CITY_READINGS_SQL}) v WHERE param = 'PM10' GROUP BY ALL),
+c AS (SELECT city_id, day, max(m) AS m FROM d GROUP BY ALL)
+SELECT city_id, CAST(year(day) AS INTEGER) AS year,
+       count(*) FILTER (WHERE m >= limit_value * (1 - 1e-9)) AS exceed_days, count(*) AS data_days
+FROM c, parameters WHERE param = 'PM10' AND limit_value IS NOT NULL GROUP BY ALL
+"""
+
+
 def city_lookup(spark: SparkSession, tables_dir: str, city_id: str | None = None, param: str | None = None,
                 station_id: int = 2001) -> DataFrame:
     """One city's readings, peak reading and peak hour per code, or for one code.
@@ -482,7 +499,7 @@ def city_lookup(spark: SparkSession, tables_dir: str, city_id: str | None = None
                                       F.max(F.struct("mean", (-F.col("hour")).alias("hour"))).alias("best"))
     limits = F.broadcast(t.parameters.select("param", "limit_value"))
     return best.join(limits, "param", "left").select(
-        F.lit(city_id).alias("city_id"), "param", "limit_value", "n", F.col("peak.value").alias("peak_value"),
+        F.lit(city_id).cast("string").alias("city_id"), "param", "limit_value", "n", F.col("peak.value").alias("peak_value"),
         (-F.col("peak.station")).alias("peak_station_id"), F.timestamp_micros(-F.col("peak.at")).alias("peak_from_ts"),
         (-F.col("best.hour")).alias("peak_hour"), F.col("best.mean").alias("hour_avg"))
 

@@ -110,18 +110,19 @@ def value_count(history: F.Column) -> F.Column:
                                   .otherwise(F.size(h["values"]))), F.lit(0))
 
 
-def candidates(responses: DataFrame) -> DataFrame:
+def candidates(responses: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per value of each history element of well-formed responses with a valid key.
 
     Columns: station_id, fetched_at, landed_at, from_datetime, till_datetime,
     param, value, from_ts, till_ts, reason (null when the value is loadable,
-    else 'bad_time', 'null_value' or 'nan_value', first failing test first).
+    else 'bad_time', 'null_value' or 'nan_value', first failing test first),
+    and the columns of the responses that ``also`` names.
     """
     ok = responses.where(F.col("is_object") & F.col("station_id").isNotNull())
-    hist = ok.select("station_id", "source_key", "fetched_at", "landed_at",
+    hist = ok.select("station_id", "source_key", "fetched_at", "landed_at", *also,
                      F.inline_outer(F.col("history")))
     vals = (hist.where(F.col("values").isNotNull())
-            .select("station_id", "source_key", "fetched_at", "landed_at",
+            .select("station_id", "source_key", "fetched_at", "landed_at", *also,
                     F.col("fromDateTime").alias("from_datetime"),
                     F.col("tillDateTime").alias("till_datetime"),
                     F.inline(F.col("values"))))
@@ -132,7 +133,7 @@ def candidates(responses: DataFrame) -> DataFrame:
     return vals.select("station_id", "source_key", "fetched_at", "landed_at", "from_datetime",
                        "till_datetime", F.col("name").alias("param"), "value",
                        from_ts.alias("from_ts"), till_ts.alias("till_ts"),
-                       reason.alias("reason"))
+                       reason.alias("reason"), *also)
 
 
 def response_rejects(payloads: DataFrame) -> DataFrame:
