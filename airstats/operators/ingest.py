@@ -64,7 +64,7 @@ def rows_to_write(cands: DataFrame, stored_marks: DataFrame,
     """
     valid = cands.where(F.col("reason").isNull())
     marks = response_marks(valid, stored_marks, order)
-    return (valid.join(broadcast_if_small(marks), ["station_id", *order])
+    return (valid.join(marks, ["station_id", *order])
             .where(F.col("mark").isNull() | (F.col("from_ts") > F.col("mark")))
             .select(*READING_COLUMNS))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airstats.operators.joins import broadcast_if_small
 from airstats.operators.readings import value_is_usable
 from airstats.sources.payloads import trimmed_key
+from airstats.sources.workspace import stored
 
 
 def repeated_readings(valid: DataFrame) -> DataFrame:
@@ -60,17 +61,16 @@ MAD_TO_SIGMA = 1.4826
 def robust_outliers(valid: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Readings whose distance to their station's median exceeds ``threshold`` scaled MADs.
 
-    Medians are exact (Spark's ``median`` keeps a count per distinct value, so
-    its state grows with distinct values, not with rows, and merges across
-    partial aggregates). The per-(station, code) medians are joined back.
+    Both medians are exact and come from the number of readings per station,
+    code and value, so the readings are scanned twice: to count and to score.
     """
     keys = ["station_id", "param"]
-    med = valid.groupBy(*keys).agg(F.median("value").alias("median"))
-    med_b = broadcast_if_small(med)
-    dev = valid.join(med_b, keys).withColumn("dev", F.abs(F.col("value") - F.col("median")))
-    mad = dev.groupBy(*keys).agg(F.median("dev").alias("mad"))
-    scored = (dev.join(broadcast_if_small(mad.where(F.col("mad") > 0)), keys)
-              .withColumn("score", F.col("dev") / (F.lit(MAD_TO_SIGMA) * F.col("mad"))))
+    counts = stored(valid.groupBy(*keys, "value").count())
+    medians = counts.groupBy(*keys).agg(F.percentile("value", 0.5, F.col("count")).alias("median"))
+    dev = F.abs(F.col("value") - F.col("median"))
+    levels = (counts.join(medians, keys).groupBy(*keys, "median")
+              .agg(F.percentile(dev, 0.5, F.col("count")).alias("mad")).where("mad > 0"))
+    scored = valid.join(levels, keys).withColumn("score", dev / (F.lit(MAD_TO_SIGMA) * F.col("mad")))
     return (scored.where(F.col("score") > threshold)
             .select("station_id", "param", "from_ts", "value", "median", "mad", "score"))
 

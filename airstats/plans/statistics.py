@@ -421,8 +421,9 @@ def station_drilldown(spark: SparkSession, tables_dir: str, a=DEFAULT_PERIOD[0],
                       b=DEFAULT_PERIOD[1]) -> DataFrame:
     """Chart rows of every listed station and code in ``[a, b]`` with limit line and span."""
     t = Tables(spark, tables_dir)
-    rows = rd.listed_readings(t.readings, t.city_stations).persist()
-    return drilldown(rows, t.parameters, a, b)
+    rows = rd.listed_readings(t.readings, t.city_stations)
+    recent = rd.listed_readings(rd.within_days(t.readings, a, b), t.city_stations)
+    return drilldown(rows, recent, t.parameters, a, b)
 
 
 STATION_DRILLDOWN_SQL = f"""

@@ -1,7 +1,6 @@
 """The 27-reading example network: three cities, nine stations, PM10 only.
 
-Station coordinates and streets are those of the example; readings are one
-hour long and start in December 2019 (day and UTC hour below).
+Readings are one hour long and start in December 2019 (day and UTC hour below).
 """
 
 from __future__ import annotations
@@ -21,17 +20,12 @@ CITIES = [
 PROVINCES = [("PODLASKIE", "Podlaskie"), ("SLASKIE", "Śląskie"),
              ("DOLNOSLASKIE", "Dolnośląskie"), ("LODZKIE", "Łódzkie")]
 
-STATIONS = [
-    ("BIALYSTOK", 9983, 53.135394, 23.130144, "Bialystok", "11", "Zwyciestwa"),
-    ("BIALYSTOK", 7978, 53.114879, 23.194593, "Bialystok", "16", "Żubrów"),
-    ("BIALYSTOK", 2920, 53.15586, 23.200312, "Bialystok", "5", "Trawiasta"),
-    ("WROCLAW", 787, 51.072434, 17.006976, "Wrocław", "8", "aleja Karkonoska"),
-    ("WROCLAW", 7901, 51.09364, 16.97707, "Wrocław", "7A", "Nasturcjowa"),
-    ("WROCLAW", 2141, 51.127037, 16.978491, "Wrocław", "9", "Tokarska"),
-    ("KATOWICE", 2227, 50.304292, 19.033288, "Katowice", "8", "1 Maja"),
-    ("KATOWICE", 43, 50.264611, 18.975028, "Katowice", "7A", "Sławka"),
-    ("KATOWICE", 1011, 50.308643, 19.006968, "Katowice", "9", "Władysława Reymonta"),
-]
+# City, its name in addresses, and the stations it lists; positions and streets are made up.
+LISTED = [("BIALYSTOK", "Bialystok", [9983, 7978, 2920]), ("WROCLAW", "Wrocław", [787, 7901, 2141]),
+          ("KATOWICE", "Katowice", [2227, 43, 1011])]
+CENTRES = {c[0]: c[3:5] for c in CITIES}
+STATIONS = [(city, station, CENTRES[city][0] + 0.01 * i, CENTRES[city][1] + 0.01, name, f"{i + 1}B", f"Test Street {station}")
+            for city, name, stations in LISTED for i, station in enumerate(stations)]
 
 SLOTS = ["29T12", "29T22", "29T23", "30T14", "30T22", "30T23"]
 VALUES = {

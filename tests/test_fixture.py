@@ -51,7 +51,7 @@ def test_exceedance_ranking_follows_the_limit_test(spark, net):
     assert [(r.station_id, r.peak_value) for r in out] == [
         (43, 60), (787, 55), (2920, 54), (2141, 53), (2227, 51), (7978, 51), (9983, 51)]
     first = out[0]
-    assert first.label == "Katowice - 43" and first.street == "Sławka" and first.number == "7A"
+    assert first.label == "Katowice - 43" and first.street == "Test Street 43" and first.number == "2B"
     assert first.pct_of_limit == 120.0 and first.peak_from_ts == datetime(2019, 12, 30, 22)
 
 
@@ -67,7 +67,7 @@ def test_percent_of_limit_cuts_the_peak_first(spark, tmp_path):
 def test_shared_station_counts_in_both_cities_and_once_in_ranking(spark, tmp_path):
     # Station 43 is also listed by Wrocław, with an address in a third town.
     net = write_tables(spark, str(tmp_path), stations_extra=[
-        ("WROCLAW", 43, 50.264611, 18.975028, "Gliwice", "Poland", "Sławka", "7A")])
+        ("WROCLAW", 43, 50.28, 19.05, "Gliwice", "Poland", "Test Street 43", "2B")])
     counts = {r.city_id: r.n for r in st.city_reading_counts(spark, net).collect()}
     assert counts == {"BIALYSTOK": 9, "KATOWICE": 9, "WROCLAW": 12}
     top = st.exceedance_report(spark, net, a="2019-12-29T00:00:00Z",
