@@ -4,7 +4,9 @@ Simple rules fail documents that are very short or repeat themselves. For the
 others, each language and source has a minimum-covariance-determinant estimate
 of where its documents' statistics lie: the mean and covariance of the
 ``SUBSET`` of documents closest to them, found by concentration steps. A
-document too far from it, by Mahalanobis distance, is rejected.
+document too far from it, by Mahalanobis distance, is rejected. Where a source
+has few documents, the estimate is that of its language, and where a language
+has few, that of all documents.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ WINDOW, MIN_WORDS, MAX_REPEATED = 5, 10, 20
 SYMBOLS = "#*$%&|<>"
 #: The share of a group's documents that the estimate rests on, and the steps that find them.
 SUBSET, STEPS = 0.75, 3
-#: Documents a group needs for an estimate of its own; smaller groups reject none.
+#: Documents a group needs for an estimate of its own; smaller ones take that of the next wider group.
 MIN_GROUP = 50
 #: Squared distance to reject from, and its median over five normal variables.
 CUTOFF, MEDIAN = 150.0, 4.351
@@ -34,8 +36,10 @@ VECTOR = {
     "repeats": "ln(1 + 100 * n_repeat_words / (1 + n_words))",
 }
 GROUP = ["lang", "source"]
-#: Parts that each group's rows are dealt into, as one source may hold a third of all documents.
-SALTS, KEY = 32, ["group", "salt"]
+#: The widest group, of all documents; it has an estimate at any size.
+ALL = "all"
+#: Parts that each group's rows are dealt into, as one group holds all documents.
+SALTS, KEY = 96, ["group", "salt"]
 
 
 def _sum(values: str | Column, size) -> Column:
@@ -97,13 +101,19 @@ def _salted(groups: DataFrame) -> DataFrame:
     return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
 
+def _groups() -> Column:
+    """The names of a row's groups, narrowest first; never null, so a null language is a group too."""
+    named = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.array(named(*GROUP), named(GROUP[0]), F.lit(ALL))
+
+
 def robust_distances(statistics: DataFrame) -> DataFrame:
-    """Adds ``distance``, the squared robust distance of each row from its language and source; null in small groups."""
-    group = F.to_json(F.struct(*GROUP))  # never null, so a null language is a group too
-    rows = cut(statistics.withColumns({k: F.expr(v) for k, v in VECTOR.items()} | {
-        "group": group, "salt": F.pmod(F.hash("doc_id", "word_chars"), F.lit(SALTS))}))
+    """Adds ``distance``, the squared robust distance of each row from the narrowest of its groups that has an estimate."""
+    placed = cut(statistics.withColumns({k: F.expr(v) for k, v in VECTOR.items()} | {
+        "groups": _groups(), "salt": F.pmod(F.hash("doc_id", "word_chars"), F.lit(SALTS))}))
+    rows = placed.select(F.explode("groups").alias("group"), "salt", *VECTOR)
     near = rows.groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5, 1000).alias(f"mean_{x}") for x in VECTOR])
-    near = near.where(F.col("n") >= MIN_GROUP).drop("n")
+    near = cut(near.where((F.col("n") >= MIN_GROUP) | (F.col("group") == ALL)).drop("n"))
     # The first subset is closest to the medians.
     measured = rows.join(_salted(near), KEY).withColumn("distance", sum((F.abs(F.col(x) - F.col(f"mean_{x}")) for x in VECTOR), F.lit(0.0)))
     for _ in range(STEPS + 1):
@@ -113,8 +123,13 @@ def robust_distances(statistics: DataFrame) -> DataFrame:
         measured = rows.join(_salted(estimate), KEY).withColumn("distance", _distance())
     # The subset's covariance is too small for the whole; the median distance says by how much.
     scale = measured.groupBy("group").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN).alias("scale"))
-    scaled = rows.join(_salted(estimate.join(scale, "group")), KEY, "left")
-    return scaled.select(*statistics.columns, (_distance() / F.greatest("scale", F.lit(1.0))).alias("distance"))
+    scaled = estimate.join(scale, "group")
+    wider = placed.select("groups").distinct().select(F.col("groups")[0].alias("narrowest"), F.posexplode("groups").alias("width", "group"))
+    wider = wider.withColumn("salt", F.pmod(F.hash("narrowest"), F.lit(SALTS))).join(_salted(scaled), KEY)
+    chosen = wider.groupBy("narrowest").agg(F.min_by(F.struct(*scaled.drop("group").columns), "width").alias("chosen"))
+    chosen = cut(chosen.select(F.col("narrowest").alias("group"), "chosen.*"))
+    known = placed.withColumn("group", F.col("groups")[0]).join(_salted(chosen), KEY)
+    return known.select(*statistics.columns, (_distance() / F.greatest("scale", F.lit(1.0))).alias("distance"))
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -122,4 +137,4 @@ def judge(documents: DataFrame) -> DataFrame:
     known = text_statistics(documents)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     measured = robust_distances(known.withColumn("base_failed", failed))
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
+    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))

@@ -38,6 +38,16 @@ def test_statistics_equal_brute_force_and_junk_is_far(spark):
     assert all(got[i].kept for i in range(120)) and not any(got[i].kept for i in (120, 121, 122))
 
 
+def test_documents_of_small_groups_are_measured_too(spark):
+    rng = random.Random(6)
+    text = lambda: " ".join(rng.choices(["the", "red", "house", "stands", "near", "a", "quiet", "river"], k=rng.randint(60, 90)))
+    places = [("en", f"site{i % 30}") for i in range(90)] + [("is", "site1"), ("is", None), (None, "site2"), (None, None)]
+    rows = [(text(), *p) for p in places] + [(text().replace(" ", "### "), *p) for p in (places[0], *places[-4:])]
+    got = outliers.judge(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == len(rows) and all(r.distance is not None for r in got)
+    assert {r.doc_id for r in got if not r.kept} == set(range(len(places), len(rows)))
+
+
 def test_surrogates_keep_format_and_reference(spark):
     rows = docs(spark, "Mr John Smith, +1 (017) 555-7713, a.b@mail.example.com", "Mr Smith wrote to A.B@mail.example.com from 10.0.0.7", "nothing here")
     got = {r.doc_id: r.text for r in surrogates.replace_entities(rows, "key").collect()}
