@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Labelled documents to learn from, at most: of each class, those whose id has the smallest hash.
+from airstats.llm.shared import cut
+
+#: Labelled documents to learn from, about and at most: of each class in each language, those whose id has the smallest hash.
 MAX_TOXIC, MAX_ORDINARY = 1000, 2500
 #: Ordinary words in the ordinary dictionary.
 ORDINARY_WORDS = 4000
-#: A stem is toxic if it begins at least MIN_USES distinct uses in toxic text, RATIO times its rate in ordinary text.
-MIN_STEM, MIN_USES, RATIO = 4, 20, 8
+#: A stem is toxic if its rate in toxic text is RATIO times that in ordinary text, and surely LEAST times: by a bound SURE standard errors low.
+MIN_STEM, RATIO, LEAST, SURE = 4, 8, 5, 3
 #: Bytes that the toxic dictionary must save on a window.
 MIN_GAIN = 2
 #: Windows whose verdict a task remembers.
@@ -113,12 +115,19 @@ def _stems(words: Counter) -> Counter:
     return stems
 
 
+def _least_ratio(ours: int, n_ours: int, theirs: int, n_theirs: int) -> float:
+    """How many times as frequent something is in our text, at least: the Wilson bound on our share of its uses, as a ratio of rates."""
+    n, z = ours + theirs, SURE ** 2
+    share = (ours + z / 2 - SURE * math.sqrt(ours * theirs / n + z / 4)) / (n + z)
+    return share / (1 - share) * n_theirs / n_ours
+
+
 def toxic_stems(toxic: Counter, n_toxic: int, ordinary: Counter, n_ordinary: int) -> list[str]:
     """The shortest typical word beginnings, each grown while nearly all its uses go on alike."""
     ours, theirs = _stems(toxic), _stems(ordinary)
     rate = lambda s: (ours[s] + 0.5) / n_toxic / ((theirs[s] + 0.5) / n_ordinary)
     found: list[str] = []
-    typical = (s for s, n in ours.items() if n >= MIN_USES and rate(s) >= RATIO)
+    typical = (s for s, n in ours.items() if rate(s) >= RATIO and _least_ratio(n, n_toxic, theirs[s], n_ordinary) >= LEAST)
     for stem in sorted(typical, key=lambda s: (len(s), s)):
         if not stem.startswith(tuple(found)):
             found.append(stem)
@@ -132,10 +141,35 @@ def toxic_stems(toxic: Counter, n_toxic: int, ordinary: Counter, n_ordinary: int
     return sorted(found)
 
 
+def _stems_of_languages(samples: list[tuple[Counter, int, Counter, int]]) -> list[str]:
+    """The toxic stems of all texts together, and of each language those that aren't ordinary in another one."""
+    bad, good = (sum((x[i] for x in samples), Counter()) for i in (0, 2))
+    n_bad, n_good = (sum(x[i] for x in samples) for i in (1, 3))
+    if not (n_bad and n_good):
+        return []
+    found = set(toxic_stems(bad, n_bad, good, n_good))
+    if len(samples) > 1:
+        ours, theirs = _stems(bad), _stems(good)
+        for sample in samples:
+            if sample[1] and sample[3]:
+                found.update(s for s in toxic_stems(*sample) if ours[s] * n_good >= RATIO * theirs[s] * n_bad)
+    return sorted(s for s in found if not any(s[:k] in found for k in range(MIN_STEM, len(s))))
+
+
 def train(toxic_texts: list[str], ordinary_texts: list[str]) -> Model:
-    """Both dictionaries, the rates of toxic windows in either class, and the cut with the best F1."""
-    (bad, n_bad), (good, n_good) = _uses(toxic_texts), _uses(ordinary_texts)
-    stems = toxic_stems(bad, n_bad, good, n_good) if n_bad and n_good else []
+    """The model of texts in one language, or in languages not told apart."""
+    return train_languages([(toxic_texts, ordinary_texts)])
+
+
+def train_languages(samples: list[tuple[list[str], list[str]]]) -> Model:
+    """Both dictionaries, the rates of toxic windows in either class, and the cut with the best F1.
+
+    ``samples`` has the toxic and the ordinary texts of each language.
+    """
+    toxic_texts, ordinary_texts = ([t for sample in samples for t in sample[i]] for i in (0, 1))
+    uses = [(*_uses(bad), *_uses(good)) for bad, good in samples]
+    good = sum((x[2] for x in uses), Counter())
+    stems = _stems_of_languages(uses)
     if not stems:
         return Model(b"", b"", 0.0, 0.0, 0.0)
     common = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))[:ORDINARY_WORDS]]
@@ -169,16 +203,21 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """Learns from labelled documents outside the held-out fifth.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with a null are
-    ignored). At most MAX_TOXIC and MAX_ORDINARY documents reach the driver.
-    Without labels of both classes the model scores every text 0.
+    ignored). About MAX_TOXIC and MAX_ORDINARY documents of each language, at
+    most, reach the driver, so that rare languages are learned too. Without
+    labels of both classes the model scores every text 0.
     """
-    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    pick = lambda y, n: known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    chosen = pick(1, MAX_TOXIC).union(pick(0, MAX_ORDINARY))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .where(F.col("text").isNotNull()).dropDuplicates(["doc_id"]).select("toxic", "text").collect())
-    texts = lambda y: sorted(r.text for r in rows if r.toxic == y)
-    return train(texts(1), texts(0))
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    lang = F.coalesce("lang", F.lit("")) if "lang" in documents.columns else F.lit("")
+    placed = cut(documents.select("doc_id", lang.alias("lang")).join(known, "doc_id"))
+    # Hashes are even, so a class's share of them holds the documents wanted.
+    wanted = F.when(F.col("toxic") == 1, MAX_TOXIC).otherwise(MAX_ORDINARY)
+    shares = placed.groupBy("lang", "toxic").agg(F.count("*").alias("n")).select("lang", "toxic", (wanted / F.col("n")).alias("share"))
+    chosen = placed.join(F.broadcast(shares), ["lang", "toxic"]).where(F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 <= F.col("share"))
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang", "toxic").distinct()), "doc_id")
+            .where(F.col("text").isNotNull()).dropDuplicates(["doc_id"]).select("lang", "toxic", "text").collect())
+    texts = lambda lang, y: sorted(r.text for r in rows if (r.lang, r.toxic) == (lang, y))
+    return train_languages([(texts(x, 1), texts(x, 0)) for x in sorted({r.lang for r in rows})])
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

@@ -64,6 +64,21 @@ def test_toxic_words_are_learned_from_labels():
     assert sum(flagged(make(False)) for _ in range(40)) <= 1
 
 
+def test_few_toxic_documents_and_rare_languages_are_learned(spark):
+    rng = random.Random(7)
+    syllables = {"en": ["ta", "ri", "mo", "sen", "kul"], "is": ["jo", "fn", "hve", "rau", "gyl"]}
+    usual = {k: ["".join(rng.choices(v, k=3)) for _ in range(60)] for k, v in syllables.items()}
+    bad = {"en": "zwurgle", "is": "blixnark"}
+    make = lambda lang, toxic: " ".join(rng.sample(usual[lang] + [bad[lang]] * 3 * toxic, 60 + 3 * toxic))
+    rows = [(lang, int(i < n), make(lang, i < n)) for lang, n, size in (("en", 200, 800), ("is", 8, 80)) for i in range(size)]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, toxic int, text string")
+    for known in (frame, frame.where("lang = 'is'")):
+        model = toxicity.fit(known.drop("toxic"), known.select("doc_id", "toxic"))
+        flagged = lambda text: model.score(*model.windows().count(text)) >= 0.5
+        assert sum(flagged(make("is", True)) for _ in range(40)) >= 38
+        assert sum(flagged(make("is", False)) for _ in range(40)) <= 1
+
+
 def test_a_new_shard_only_takes_rows(spark):
     weights = [1.0, 2.0, 1.0]
     rows = spark.range(20_000).select("id", sharding.shard_of(F.col("id"), weights).alias("shard"), sharding.shard_of(F.col("id"), [*weights, 1.0]).alias("grown"))
