@@ -31,12 +31,19 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 DIGITS = "0123456789"
-#: Alphabets whose letters are replaced by letters of the same one; accented Latin letters become plain ones.
+#: Letters -> those that replace them, of the same script; accented letters become plain ones, and other scripts Latin.
 ALPHABETS = {
-    "[a-zß-ÿ]": "abcdefghijklmnopqrstuvwxyz", "[A-ZÀ-Þ]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "[а-я]": "абвгдежзиклмнопрстуфхцчшэюя", "[А-Я]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
-    "[α-ω]": "αβγδεζηθικλμνξοπρστυφχψω", "[Α-Ω]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    r"[\p{IsLatin}&&\p{Lu}]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"\p{IsLatin}": "abcdefghijklmnopqrstuvwxyz",
+    r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
+    r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsHan}": "安白长大东方高光海和华江金乐林明南平青山天文西小新星雨云中子", r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノ", r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소오조초",
+    r"\p{IsDevanagari}": "कखगघचछजझटठडढणतथदधनपफबभमयरलवशषसह", r"\p{IsThai}": "กขคฆงจฉชซญณดตถทธนบปผพภมยรลวสหอ",
+    r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
 }
+#: Draws that keep the length of an email or a name; each later one adds a letter, so that short ones find a free surrogate.
+SAME_LENGTH = 3
 
 
 def kind_of(entity: Column) -> Column:
@@ -60,19 +67,19 @@ def _stream(key: str, kind: Column, core: Column, draw: Column) -> Column:
     return F.concat(*map(part, range(4)))
 
 
-def _drawn(stream: Column, i: Column, choices: str | int) -> Column:
+def _drawn(stream: Column, i: Column, choices: Column | int) -> Column:
     """A number below the count of choices, or the chosen character, for place i."""
-    size = choices if isinstance(choices, int) else len(choices)
+    size = choices if isinstance(choices, int) else F.char_length(choices)
     number = F.conv(F.substring(stream, F.pmod(i, F.lit(62)) * 4 + 1, F.lit(4)), 16, 10).cast("int") % size
-    return number if isinstance(choices, int) else F.substring(F.lit(choices), number + 1, F.lit(1))
+    return number if isinstance(choices, int) else F.substring(choices, number + 1, F.lit(1))
 
 
 def _letter(c: Column, stream: Column, place: Column) -> Column:
-    """A digit for a digit, a letter of the same alphabet for a letter; other characters stay."""
-    new = F.when(c.rlike("[0-9]"), _drawn(stream, place, DIGITS))
+    """A digit for a digit, a letter of the same script for a letter; other characters stay."""
+    choices = F.when(c.rlike(r"\p{N}"), DIGITS)
     for letters, alphabet in ALPHABETS.items():
-        new = new.when(c.rlike(letters), _drawn(stream, place, alphabet))
-    return new.otherwise(c)
+        choices = choices.when(c.rlike(letters), alphabet)
+    return F.coalesce(_drawn(stream, place, choices), c)
 
 
 def _name(entity: Column, kind: Column, key: str, draw: Column) -> Column:
@@ -103,8 +110,10 @@ def replacement(entity: Column, kind: Column, key: str, draw: Column) -> Column:
         i >= F.char_length(entity) - kept, c).otherwise(_letter(c, stream, place(i)))), "")
     hexadecimal = F.substring(stream, F.lit(1), F.char_length(entity))
     number = lambda n: (_drawn(stream, F.lit(n), 254) + 1).cast("string")
-    return (F.when(kind == "ip", F.concat_ws(".", *map(number, range(4)))).when(kind.isin("man", "woman"), _name(entity, kind, key, draw))
-            .when((kind == "secret") & entity.rlike("^[0-9a-f]{16,256}$"), hexadecimal).otherwise(spelled))
+    more = F.substring(F.translate(stream, DIGITS, "ghijklmnop"), F.lit(1), F.greatest(draw - SAME_LENGTH, F.lit(0)))
+    return (F.when(kind == "ip", F.concat_ws(".", *map(number, range(4)))).when(kind.isin("man", "woman"), F.concat(_name(entity, kind, key, draw), more))
+            .when((kind == "secret") & entity.rlike("^[0-9a-f]{16,256}$"), hexadecimal)
+            .when(kind == "email", F.concat(more, spelled)).otherwise(spelled))
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
