@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstats.llm import (decontamination, line_templates, outliers, segmentation, sharding, simhash, surrogates, token_counts,
-                          toxicity)
+from airstats.llm import (decontamination, line_templates, outliers, repeated_text, segmentation, sharding, simhash, surrogates,
+                          token_counts, toxicity)
 from airstats.llm.shared import load, text_or_empty
 
 SHARDS = 24
@@ -86,6 +86,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document's text occurs elsewhere too, and a digest of the rest."""
+    cleaned = repeated_text.remove_repeated(load(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 # Stages of a corpus pipeline: each takes the documents that the stage before it kept.
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstats.sources.tables import table_path
-from airstats.sources.workspace import checkpoint_root
+from airstats.sources.workspace import checkpoint_root, fresh_folder
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\f\r"
@@ -23,6 +23,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder as Parquet and read from there.
+
+    Unlike ``cut``, this computes them once.
+    """
+    path = fresh_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_or_empty(text: str | Column = "text") -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
