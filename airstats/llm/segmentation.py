@@ -4,15 +4,17 @@ The pieces that fit a text form a lattice; a segmentation is a path through it
 and scores the sum of its pieces' scores. A forward Viterbi pass gives the best
 score up to every character. A backward A-star search then walks from the end:
 as the forward scores are exact, it completes paths in the order of their
-scores and never explores one it need not. Pieces span no space except at their
-start, so each word has a lattice of its own, and the best segmentations of a
-text combine those of its words.
+scores and never explores one it need not. No piece reaches from letters into
+other characters or has a space after its first other character, so a text falls
+into units with lattices of their own (spaces belong to what follows them), and
+the best segmentations of a text combine those of its units.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, count
 
@@ -28,18 +30,23 @@ from pyspark.sql import types as T
 from airstats.llm.token_counts import SPACE, share_file
 
 N_BEST = 3
-#: Words whose segmentations a task remembers.
-REMEMBERED = 300_000
+#: Units whose segmentations a task remembers.
+REMEMBERED = 500_000
+#: Units that no piece of the vocabulary crosses: spaces with letters, one digit, one line feed or other characters after them.
+UNITS = re.compile(f"{SPACE}*(?:[^\\W\\d_²]+|\\d|\n|(?:[^\\w\n{SPACE}]|[_²])+)|{SPACE}+")
+#: Units for any vocabulary whose pieces have spaces only at their start.
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 Path = tuple[float, tuple[int, ...]]
 
 
 class Segmenter(dict):
-    """Word -> the ids and score of its best segmentation, and what the second best loses, for words after a space.
+    """Unit of text -> the ids and score of its best segmentation, and what the second best loses.
 
-    A piece's score is the log of its rank in the vocabulary, negated, as
-    frequent pieces come first; a byte of a character outside the vocabulary
-    scores below every piece.
+    A piece's score is the log of its rank in the vocabulary, negated: frequent
+    pieces come first, and frequencies fall with the rank. The scores stored with
+    a byte-pair vocabulary only number its merges, so their sums mean nothing. A
+    byte of a character outside the vocabulary scores below every piece.
     """
 
     def __init__(self, model_file: str, n_best: int = N_BEST):
@@ -53,9 +60,10 @@ class Segmenter(dict):
             piece = m.id_to_piece(i)
             if m.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-            elif not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i)) and (piece == SPACE or piece.strip(SPACE)):
+            elif not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i)):
                 self.edges.add_word(piece, (len(piece), i, -math.log(i + 1)))
         self.edges.make_automaton()
+        self.units = UNITS if all(map(UNITS.fullmatch, self.edges)) else WORDS
         self.single = {p for p in self.edges if len(p) == 1}
         self.byte_values = {i: b for b, i in self.bytes.items()}
         self.byte_score = -2 * math.log(size)
@@ -79,7 +87,7 @@ class Segmenter(dict):
         return ends, best
 
     def n_best_of(self, unit: str) -> list[Path]:
-        """The N best segmentations (score, ids) of a text without inner spaces, by backward A-star."""
+        """The N best segmentations (score, ids) of a unit, by backward A-star."""
         ends, best = self.lattice(unit)
         order, found = count(), []
         # An entry: the best total through it, negated; its pieces so far; where they start; their score.
@@ -120,29 +128,29 @@ class Segmenter(dict):
             at -= size
         return tuple(ids[::-1]), best[n], best[n] - second[n]
 
-    def __missing__(self, word: str) -> tuple[tuple[int, ...], float, float]:
+    def __missing__(self, unit: str) -> tuple[tuple[int, ...], float, float]:
         if len(self) >= REMEMBERED:
             self.clear()
-        got = self[word] = self.best_of(SPACE + word)
+        got = self[unit] = self.best_of(unit)
         return got
 
     def encode(self, text: str) -> tuple[Iterable[tuple[int, ...]], float, list]:
-        """The best segmentation's ids, word by word; its score; and the next best ones.
+        """The best segmentation's ids, unit by unit; its score; and the next best ones.
 
         Each of those is its score with the changes to the best one: (first
         token, tokens replaced, ids instead).
         """
         if not text:
             return [], 0.0, []
-        words = text.replace(SPACE, " ").split(" ")
-        best, scores, losses = zip(*[self[w] for w in words])
+        units = self.units.findall(SPACE + text.replace(" ", SPACE))
+        best, scores, losses = zip(*[self[u] for u in units])
         score = math.fsum(scores)
-        # A next best text changes only words whose second way costs least.
-        cheapest = [i for _, i in heapq.nsmallest(self.n_best - 1, zip(losses, range(len(words))))]
-        return best, score, self._next_best(words, best, score, sorted(i for i in cheapest if losses[i] < math.inf))
+        # A next best text changes only units whose second way costs least.
+        cheapest = [i for _, i in heapq.nsmallest(self.n_best - 1, zip(losses, range(len(units))))]
+        return best, score, self._next_best(units, best, score, sorted(i for i in cheapest if losses[i] < math.inf))
 
-    def _next_best(self, words: list[str], best: tuple, score: float, changed: list[int]) -> list:
-        ways = {i: self.n_best_of(SPACE + words[i]) for i in changed}
+    def _next_best(self, units: list[str], best: tuple, score: float, changed: list[int]) -> list:
+        ways = {i: self.n_best_of(units[i]) for i in changed}
         combined: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]  # what each combination loses, and the ways taken
         for i in changed:
             more = ((lost + ways[i][0][0] - s, (*taken, k)) for lost, taken in combined for k, (s, _) in enumerate(ways[i]))

@@ -4,6 +4,7 @@ brute force, exact round trips and held-out rows. All texts are made up."""
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -40,9 +41,8 @@ def test_n_best_segmentations_equal_those_of_all_paths(spark):
         walk = lambda at: [(0.0, ())] if not at else [(a + b, x + y) for start, y, b in ends[at] for a, x in walk(start)]
         return sorted(walk(len(unit)), reverse=True)[:4]
 
-    for text in ["the cat", "is it", "🙂 no", "a  b"]:
-        each = [paths("▁" + w) for w in text.split(" ")]
-        want = sorted((sum(p[0] for p in c) for c in itertools.product(*each)), reverse=True)[:4]
+    for text in ["the cat", "is it", "🙂 no", "a  b", "f(x)  :", "9 x²."]:
+        want = [score for score, _ in paths("▁" + text.replace(" ", "▁"))]
         _, score, more = s.encode(text)
         assert np.allclose([score, *(m[0] for m in more)], want)
     frame = spark.createDataFrame(list(enumerate(texts(50))), "doc_id long, text string")
@@ -54,6 +54,25 @@ def test_n_best_segmentations_equal_those_of_all_paths(spark):
     assert all(source[r.doc_id] == r.text for r in segmentation.decode(other, tokenizer_file()).collect())
 
 
+def test_the_best_segmentation_is_that_of_the_whole_vocabulary():
+    s = segmentation.Segmenter(tokenizer_file())
+    m = s.model
+    pieces = {m.id_to_piece(i): -math.log(i + 1) for i in range(3, m.get_piece_size()) if not m.is_byte(i)}
+    longest = max(map(len, pieces))
+    code = "def f(a):\n    if a:\n" + " " * 16 + "return [a, 12]\n\n\tx = 'é'"
+    for text in [code, *texts(60)]:
+        unit = "▁" + text.replace(" ", "▁")
+        best = [0.0]
+        for end, last in enumerate(unit, 1):
+            ways = [best[at] + pieces[unit[at:end]] for at in range(max(0, end - longest), end) if unit[at:end] in pieces]
+            if last not in pieces:
+                ways.append(best[-1] + s.byte_score * len(last.encode()))
+            best.append(max(ways))
+        ids, score, _ = s.encode(text)
+        assert not text or np.isclose(score, best[-1])
+    assert len([i for unit in s.encode(" " * 16 + "x")[0] for i in unit]) == 2
+
+
 def test_toxic_words_are_learned_from_labels():
     rng = random.Random(2)
     usual = ["".join(rng.choice(["ta", "ri", "mo", "sen", "kul"]) for _ in range(3)) for _ in range(300)]
