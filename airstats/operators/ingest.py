@@ -57,13 +57,17 @@ def response_marks(valid: DataFrame, stored_marks: DataFrame,
 
 
 def rows_to_write(cands: DataFrame, stored_marks: DataFrame,
-                  order: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+                  order: tuple[str, ...] = ("fetched_at",),
+                  earlier: DataFrame | None = None) -> DataFrame:
     """Loadable candidates strictly later than their response's mark.
 
-    Repeats inside one response are kept.
+    Repeats inside one response are kept. ``earlier`` holds the latest starts
+    (station_id, *order, from_ts) of responses taken in before, which count in
+    their place of the order.
     """
     valid = cands.where(F.col("reason").isNull())
-    marks = response_marks(valid, stored_marks, order)
+    starts = valid.select("station_id", *order, "from_ts")
+    marks = response_marks(starts if earlier is None else starts.unionByName(earlier), stored_marks, order)
     return (valid.join(marks, ["station_id", *order])
             .where(F.col("mark").isNull() | (F.col("from_ts") > F.col("mark")))
             .select(*READING_COLUMNS))

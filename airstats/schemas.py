@@ -37,9 +37,14 @@ READINGS_STORE = _struct(("station_id", _L), ("from_ts", _TS), ("till_ts", _TS),
 PAYLOADS = _struct(("kind", _S), ("source_key", _S), ("fetched_at", _TS),
                    ("landed_at", _TS), ("body", _S))
 
-# Rejected responses and response values, with the reason.
+# Rejected responses and response values, with the reason and the response they came in.
 REJECTS = _struct(("kind", _S), ("source_key", _S), ("fetched_at", _TS), ("reason", _S),
-                  ("from_datetime", _S), ("param", _S), ("value", _D))
+                  ("from_datetime", _S), ("param", _S), ("value", _D), ("response", _S))
+
+# What the readings stream has taken in: per response the latest start it held. Rows
+# without a landing time hold what the stations had before the stream began.
+STREAM_MARKS = _struct(("station_id", _L), ("landed_at", _TS), ("fetched_at", _TS),
+                       ("response", _S), ("from_ts", _TS), ("batch", _S))
 
 # Rows of the stored readings that cannot be typed, with the reason.
 READING_REJECTS = _struct(("station_id", _L), ("from_datetime", _S), ("till_datetime", _S),

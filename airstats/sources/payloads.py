@@ -29,6 +29,11 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["kind", "source_key", "fetched_at", "landed_at", "body"])
 
 
+def response_id() -> F.Column:
+    """Names a payload row by all it holds; only identical rows share it."""
+    return F.md5(F.concat_ws("\n", "kind", "source_key", F.unix_micros("fetched_at"), F.unix_micros("landed_at"), "body"))
+
+
 def distinct_payload_facts(payloads: DataFrame, facts: dict[str, F.Column]) -> DataFrame:
     """Identical payload rows once, keeping only the envelope and ``facts`` about
     each body (computed before the shuffle), so bodies never cross the network.
@@ -96,11 +101,11 @@ def parse_stations_body(df: DataFrame) -> DataFrame:
 
 
 def readings_responses(payloads: DataFrame) -> DataFrame:
-    """Distinct readings responses with ``station_id`` (null for a bad key),
-    ``is_object`` and parsed ``history``."""
+    """Distinct readings responses with ``station_id`` (null for a bad key), ``response``
+    (their id), ``is_object`` and parsed ``history``."""
     return parse_readings_body(
         distinct_payloads(payloads.where(F.col("kind") == "readings"))
-        .withColumn("station_id", station_key()))
+        .withColumn("station_id", station_key()).withColumn("response", response_id()))
 
 
 def value_count(history: F.Column) -> F.Column:
@@ -143,7 +148,7 @@ def response_rejects(payloads: DataFrame) -> DataFrame:
         .withColumn("ok_shape", F.col("is_object"))
     stations = parse_stations_body(d.where(F.col("kind") == "stations")) \
         .withColumn("ok_shape", F.col("is_array"))
-    cols = ["kind", "source_key", "fetched_at", "ok_shape"]
+    cols = ["kind", "source_key", "fetched_at", "ok_shape", response_id().alias("response")]
     both = readings.select(*cols).unionByName(stations.select(*cols))
     reason = (F.when(~F.col("ok_shape"), "malformed_body")
               .when((F.col("kind") == "readings") & station_key().isNull(), "bad_key"))
@@ -151,20 +156,20 @@ def response_rejects(payloads: DataFrame) -> DataFrame:
             .select("kind", "source_key", "fetched_at", "reason",
                     F.lit(None).cast("string").alias("from_datetime"),
                     F.lit(None).cast("string").alias("param"),
-                    F.lit(None).cast("double").alias("value")))
+                    F.lit(None).cast("double").alias("value"), "response"))
 
 
 def value_rejects(cands: DataFrame) -> DataFrame:
-    """Response values that cannot be loaded, in the rejects layout."""
+    """Response values that cannot be loaded, in the rejects layout; ``cands`` names their ``response``."""
     return (cands.where(F.col("reason").isNotNull())
             .select(F.lit("readings").alias("kind"), "source_key", "fetched_at", "reason",
-                    "from_datetime", "param", "value"))
+                    "from_datetime", "param", "value", "response"))
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """All rejects of a set of payloads: whole responses, then single values."""
     return response_rejects(payloads).unionByName(
-        value_rejects(candidates(readings_responses(payloads))))
+        value_rejects(candidates(readings_responses(payloads), also=("response",))))
 
 
 def station_observations(payloads: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from airstats import schemas
 from airstats.functions.time import utc_day
+from airstats.sources.workspace import stored
 
 READINGS_STORE_COLUMNS = [f.name for f in schemas.READINGS_STORE.fields]
 # Order of rows within each written task: by day first, so a task keeps one
@@ -120,19 +121,10 @@ def write_station_store(lists: DataFrame, path: str) -> None:
     lists.select(*STATION_COLUMNS).write.mode("overwrite").partitionBy("city_id").parquet(path)
 
 
-def new_rejects(rejects: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rejects that ``stored`` does not hold yet, so that a repeated response adds none."""
-    same = F.sha2(F.to_json(F.struct("kind", "source_key", "fetched_at", "reason", "from_datetime",
-                                     "param", F.col("value").cast("string").alias("value"))), 256)
-    known = stored.select(same.alias("_reject")).distinct()
-    return rejects.withColumn("_reject", same).join(known, "_reject", "left_anti").drop("_reject")
-
-
 def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
-    """Append the rejects that the table at ``path`` does not hold yet."""
-    if exists(spark, path):
-        rejects = new_rejects(rejects, spark.read.parquet(path))
-    rejects.write.mode("append").parquet(path)
+    """Append the rejects of responses that the table at ``path`` does not hold yet."""
+    known = read_or_empty(spark, path, schemas.REJECTS).select("response").distinct()
+    stored(rejects.join(known, "response", "left_anti").select(*schemas.REJECTS.names)).write.mode("append").parquet(path)
 
 
 # JSON-lines layout of the original collector.

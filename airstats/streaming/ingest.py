@@ -1,18 +1,22 @@
 """The readings refresh as a continuous job over the payload landing zone.
 
-Each micro-batch parses its responses, takes them per station in landing
-order (ties by fetch time) against the high-water marks and appends the rows
-that are strictly later. The marks come from the raw history (once per run)
-and from the store itself, read only from the earliest day the batch
-touches, so a replayed payload or a re-run micro-batch writes nothing and
-the result does not depend on how arrivals are cut into micro-batches.
-There is no watermark, so a response counts however late its file arrives.
-Rejects that an earlier micro-batch recorded are not recorded again.
+Each micro-batch parses its responses and takes them per station in landing
+order (ties by fetch time). A value is appended if it starts strictly later
+than everything the station had before its response landed. What that was is
+kept in a table of marks: the latest start of every response taken in, with
+its landing and fetch time, so the order of landing decides and not the
+micro-batch that a response came in. A response found in that table again
+writes nothing. There is no watermark, so a response counts however late its
+file arrives.
+
+A micro-batch records its marks before it appends rows. If it was stopped in
+between and runs again, the rows that the store got the first time are left
+out. Rejects name their response and are recorded once for each.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,29 +36,48 @@ LANDING_ORDER = ("landed_at", "fetched_at")
 
 def ingest_readings_stream(spark: SparkSession, landing_dir: str, history: DataFrame | None,
                            store_dir: str, rejects_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process all landed payloads into the readings store; returns the store."""
+                           max_files_per_trigger: int | None = None,
+                           marks_dir: str | None = None) -> DataFrame:
+    """Process all landed payloads into the readings store; returns the store.
+
+    ``history`` and the store's own rows set the stations' first marks when the
+    stream starts for the first time; later runs only read the marks in
+    ``marks_dir`` (by default beside the store), so nothing else should load
+    responses into the store then.
+    """
     payloads = (file_stream(spark, landing_dir, schemas.PAYLOADS, max_files_per_trigger)
                 .where(F.col("kind") == "readings"))
+    marks_dir = marks_dir or store_dir.rstrip("/") + "_marks"
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
+
+    def record(marks: DataFrame, batch: str) -> None:
+        marks.write.mode("overwrite").parquet(os.path.join(marks_dir, f"batch={batch}"))
 
-    # Marks of the raw history are computed once per run; the store's own
-    # marks are read per micro-batch from the days the batch can affect.
-    base = history_marks(history)
-    base = stored(base) if base is not None else None
+    if not store.exists(spark, os.path.join(marks_dir, "batch=before")):
+        before = stored_marks(spark, history_marks(history), store_dir)
+        never = [F.lit(None).cast("timestamp").alias(c) for c in LANDING_ORDER]
+        record(before.select("station_id", *never, F.lit(None).cast("string").alias("response"),
+                             F.col("latest_from_ts").alias("from_ts")), "before")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cands = pl.candidates(pl.readings_responses(batch)).persist()
-        first = cands.where(F.col("reason").isNull()).agg(F.min(utc_day("from_ts"))).first()[0]
-        first = first if first is not None else date.max
-        marks = stored(stored_marks(spark, base, store_dir, first))
-        written = stored(store.to_store_rows(ig.rows_to_write(cands, marks, LANDING_ORDER)))
-        store.append_readings(written, store_dir)
-        rejects = pl.response_rejects(batch).unionByName(pl.value_rejects(cands))
-        # One folder per micro-batch, overwritten if the batch runs again.
-        if batch_id and store.exists(spark, rejects_dir):
-            earlier = spark.read.parquet(rejects_dir).where(F.col("batch") < batch_id)
-            rejects = store.new_rejects(rejects, earlier)
-        rejects.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
+        name = f"{stream}-{batch_id}"
+        again = store.exists(spark, os.path.join(marks_dir, f"batch={name}"))
+        cands = pl.candidates(pl.readings_responses(batch), also=("response",)).persist()
+        first = cands.where(F.col("reason").isNull()).agg(F.min("from_ts")).first()[0]
+        if first is not None:
+            # Marks before the first start of the batch cannot hold back any of its values.
+            known = store.read_or_empty(spark, marks_dir, schemas.STREAM_MARKS).where(
+                (F.col("from_ts") >= F.lit(first)) & (F.col("batch") != name))
+            new = stored(cands.where(F.col("reason").isNull()).join(known.select("response"), "response", "left_anti"))
+            before = known.where(F.col("landed_at").isNull()).select("station_id", F.col("from_ts").alias("latest_from_ts"))
+            earlier = known.where(F.col("landed_at").isNotNull()).select("station_id", *LANDING_ORDER, "from_ts")
+            written = stored(store.to_store_rows(ig.rows_to_write(new, before, LANDING_ORDER, earlier)))
+            if again:
+                held = store.read_readings_store(spark, store_dir).where(F.col("day") >= utc_day(F.lit(first)))
+                written = stored(written.exceptAll(held.select(*written.columns)))
+            record(new.groupBy("station_id", *LANDING_ORDER, "response").agg(F.max("from_ts").alias("from_ts")), name)
+            store.append_readings(written, store_dir)
+        store.append_rejects(spark, pl.response_rejects(batch).unionByName(pl.value_rejects(cands)), rejects_dir)
         cands.unpersist()
 
     run_available(payloads, handle, checkpoint_dir)

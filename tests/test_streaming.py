@@ -9,6 +9,7 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from airstats import schemas
@@ -118,3 +119,35 @@ def test_a_response_counts_however_late_its_file_arrives(spark, tmp_path):
         out = ingest_readings_stream(spark, landing, None, *args)
     assert {r.station_id for r in out.collect()} == {1, 9}
     assert spark.read.parquet(args[1]).count() == 1  # the repeated reject counts once
+
+
+def test_responses_landed_together_need_not_arrive_together(spark, tmp_path):
+    # Made up: two responses of one station, and two broken ones, with equal landing and fetch times.
+    rows = [("readings", "1", T0, T0, _body(0, 2, 1.0)), ("readings", "1", T0, T0, _body(0, 3, 7.0)),
+            ("readings", "2", T0, T0, '{"history'), ("readings", "2", T0, T0, '{"hist')]
+    results = []
+    for name, cuts in {"one": [rows], "two": [rows[::2], rows[1::2]], "replayed": [rows, rows[1:]]}.items():
+        landing, args = str(tmp_path / name / "in"), [str(tmp_path / name / x) for x in ("store", "rejects", "progress")]
+        for part in cuts:
+            spark.createDataFrame(part, schemas.PAYLOADS).coalesce(1).write.mode("append").parquet(landing)
+            out = ingest_readings_stream(spark, landing, None, *args)
+        results.append((spark_rows(out)[1], spark.read.parquet(args[1]).count()))
+    assert [len(r[0]) for r in results] == [5, 5, 5] and [r[1] for r in results] == [2, 2, 2]
+    assert all(same_bag(results[0][0], r[0]) is None for r in results[1:])
+
+
+def test_a_stopped_batch_that_runs_again_repeats_nothing(spark, tmp_path, monkeypatch):
+    landing, args = str(tmp_path / "in"), [str(tmp_path / x) for x in ("store", "rejects", "progress")]
+    rows = [("readings", "1", T0, T0, _body(0, 2, 1.0)), ("readings", "2", T0, T0, '{"history')]
+    spark.createDataFrame(rows, schemas.PAYLOADS).coalesce(1).write.parquet(landing)
+
+    def fail(*_):
+        raise OSError("stopped by the test")
+
+    for name in ("append_readings", "append_rejects"):  # before the rows are written, and after
+        with monkeypatch.context() as m:
+            m.setattr(store, name, fail)
+            with pytest.raises(Exception, match="stopped by the test"):
+                ingest_readings_stream(spark, landing, None, *args)
+    assert ingest_readings_stream(spark, landing, None, *args).count() == 2
+    assert spark.read.parquet(args[1]).count() == 1
