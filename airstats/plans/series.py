@@ -220,8 +220,7 @@ def station_series(spark: SparkSession, tables_dir: str, station_id: int = 2001,
                    b="2024-12-07T23:00:00Z") -> DataFrame:
     """Time-ordered points of one listed station and code within a period."""
     t = Tables(spark, tables_dir)
-    readings = rd.within_days(
-        t.readings.where((F.col("station_id") == station_id) & (F.col("param") == param)), a, b)
+    readings = rd.within_days(t.readings_of(station_id).where(F.col("param") == param), a, b)
     return se.station_series(rd.listed_readings(readings, t.city_stations), station_id, param,
                              a, b)
 

@@ -357,7 +357,7 @@ def station_readings(spark: SparkSession, tables_dir: str, station_id: int = 200
                      param: str | None = "PM10") -> DataFrame:
     """All valid readings of one listed station, optionally of one exact code."""
     t = Tables(spark, tables_dir)
-    readings = t.readings.where(F.col("station_id") == station_id)
+    readings = t.readings_of(station_id)
     if param is not None:
         readings = readings.where(F.col("param") == param)
     listed = t.city_stations.where(F.col("station_id") == station_id)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstats import schemas
 
@@ -63,6 +64,14 @@ class Tables:
             return read_readings_store(self.spark, self.readings_store)
         return read_table(self.spark, self.tables_dir, "readings")
 
+    def readings_of(self, station_id: int) -> DataFrame:
+        """One station's rows of ``readings``; a typed store reads only its bucket."""
+        if self.readings_store:
+            from airstats.sources.store import read_readings_store
+
+            return read_readings_store(self.spark, self.readings_store, [station_id])
+        return self.readings.where(F.col("station_id") == station_id)
+
     @property
     def raw_readings(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "readings")
