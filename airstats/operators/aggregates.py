@@ -25,6 +25,12 @@ def hourly_profile(city_rows: DataFrame) -> DataFrame:
             .agg(F.avg("value").alias("hour_avg"), F.count(F.lit(1)).alias("n")))
 
 
+def hourly_profile_of_totals(totals: DataFrame, membership: DataFrame) -> DataFrame:
+    """The same from stored sums and the pairs of city and listed station."""
+    return (totals.join(broadcast_if_small(membership), "station_id").groupBy("city_id", "param", "hour")
+            .agg((F.sum("total") / F.sum("n")).alias("hour_avg"), F.sum("n").alias("n")))
+
+
 def city_averages(profile: DataFrame) -> DataFrame:
     """Unweighted mean of each city's hour-of-day means, and how many hours had data.
 

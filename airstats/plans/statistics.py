@@ -61,9 +61,17 @@ def city_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 CITY_READINGS_JOB_SQL = CITY_READINGS_SQL
 
 
+def _profile(t: Tables, param: str | None = None) -> DataFrame:
+    """The hourly profile, from stored totals if the session names them."""
+    totals = t.hour_totals
+    if totals is None:
+        return agg.hourly_profile(_city_rows(t, param))
+    return agg.hourly_profile_of_totals(totals if param is None else totals.where(F.col("param") == param), rd.membership(t.city_stations))
+
+
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean per city, code and UTC hour of day, pooling all days and stations."""
-    return agg.hourly_profile(_city_rows(Tables(spark, tables_dir)))
+    return _profile(Tables(spark, tables_dir))
 
 
 HOURLY_PROFILE_SQL = f"""
@@ -75,7 +83,7 @@ FROM ({CITY_READINGS_SQL}) c GROUP BY ALL
 
 def city_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's average per code as the unweighted mean of its hour-of-day means."""
-    return agg.city_averages(agg.hourly_profile(_city_rows(Tables(spark, tables_dir))))
+    return agg.city_averages(_profile(Tables(spark, tables_dir)))
 
 
 CITY_AVERAGES_SQL = f"""
@@ -88,7 +96,7 @@ def city_report(spark: SparkSession, tables_dir: str, param: str = "PM10",
                 k: int = 10) -> DataFrame:
     """The k cities with the highest hour-weighted average of ``param``, with a line each."""
     t = Tables(spark, tables_dir)
-    averages = agg.city_averages(agg.hourly_profile(_city_rows(t, param)))
+    averages = agg.city_averages(_profile(t, param))
     return agg.city_report(averages, t.cities, t.parameters, k)
 
 
@@ -109,7 +117,7 @@ WHERE rank <= 10 ORDER BY rank
 def peak_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every city and code the UTC hour of day with the highest mean, as a line."""
     t = Tables(spark, tables_dir)
-    return agg.peak_hour_report(agg.hourly_profile(_city_rows(t)), t.cities, t.parameters)
+    return agg.peak_hour_report(_profile(t), t.cities, t.parameters)
 
 
 PEAK_HOUR_REPORT_SQL = f"""

@@ -34,6 +34,10 @@ RAW_READINGS = _struct(("station_id", _L), ("from_datetime", _S), ("till_datetim
 READINGS_STORE = _struct(("station_id", _L), ("from_ts", _TS), ("till_ts", _TS),
                          ("param", _S), ("value", _D), ("day", _DT))
 
+# Sums of valid readings, partitioned on disk by ``day``.
+HOUR_TOTALS = _struct(("station_id", _L), ("param", _S), ("hour", _I), ("n", _L), ("total", _D),
+                      ("peak_value", _D), ("last_from_ts", _TS), ("day", _DT))
+
 PAYLOADS = _struct(("kind", _S), ("source_key", _S), ("fetched_at", _TS),
                    ("landed_at", _TS), ("body", _S))
 

@@ -39,6 +39,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # ``readings`` table: times are parsed once, at load, and period filters
 # prune its day partitions.
 READINGS_STORE_CONF = "airstats.readings.store"
+# Session setting naming a table of stored sums (see ``plans.totals``).
+TOTALS_STORE_CONF = "airstats.totals.store"
 
 
 class Tables:
@@ -72,6 +74,12 @@ class Tables:
             return read_readings_store(self.spark, self.readings_store, [station_id])
         return self.readings.where(F.col("station_id") == station_id)
 
+    @property
+    def hour_totals(self) -> DataFrame | None:
+        """Stored sums of the readings, if the session names any."""
+        path = self.spark.conf.get(TOTALS_STORE_CONF, None)
+        return self.spark.read.schema(schemas.HOUR_TOTALS).parquet(path) if path else None
+
     @property
     def raw_readings(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "readings")
