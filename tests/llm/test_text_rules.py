@@ -21,6 +21,19 @@ def test_lines_that_vary_in_fields_recur(spark):
     assert got == {0: "Page 1 of 9\nfirst text\n" + long % "anna", 1: "second text", 2: "10 20 30", 3: "11 21 31", 4: "copy\nx", 5: "copy\nx"}
 
 
+def test_templates_with_names_meet_and_short_lines_stay(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    forms = ["Posted in News by {}", "This page was last changed by {} {}", "Read more from our author {}",
+             "the committee of this town has asked {} to speak to all of us about the old bridge"]
+    own = [[f"{word()} {word()} {word()} {word()} {word()}", "import os", "    return x", "}", "Yes.", "42"] for _ in range(60)]
+    texts = [[*own[i], *(form.format(word().title(), word().title()) for form in forms)] for i in range(60)]
+    got = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(docs(spark, *map("\n".join, texts))).collect()}
+    assert all(got[i][:6] == own[i] for i in range(60))
+    planted = 59 * len(forms)
+    assert sum(len(texts[i]) - len(got[i]) for i in range(1, 60)) >= 0.9 * planted and got[0] == texts[0]
+
+
 def test_statistics_equal_brute_force_and_junk_is_far(spark):
     rng = random.Random(4)
     normal = [" ".join(rng.choices(["the", "red", "house", "stands", "near", "a", "quiet", "river"], k=rng.randint(60, 90))) + "\nend" for _ in range(120)]
