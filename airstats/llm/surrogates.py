@@ -1,13 +1,15 @@
 """Replaces personal data by made-up data of the same kind.
 
-Emails, phone numbers, IP addresses, card numbers, IBANs, secrets and titled
-names are found by patterns. A replacement keeps the entity's format and
-script: digits become digits, letters become letters of the same case and
-alphabet, and a given name becomes one of the same gender, taken from its
-title. It follows from a secret key and the entity alone, so the same entity has
-the same replacement in every document, however it is written. Replacements
-that meet, or that meet an entity of the corpus, are drawn again until all
-differ.
+Emails, phone numbers, IP addresses, card numbers, IBANs, US social security
+numbers and secrets are found by patterns. People are found by a title or a
+common given name before theirs; each word of a found name then counts as a name
+wherever the document has it, so that no later mention stays readable. A
+replacement keeps the entity's format and script: digits become digits, letters
+become letters of the same case and alphabet, check digits are valid, and a given
+name becomes one of the same gender, taken from its title or from the name. It
+follows from a secret key and the entity alone, so the same entity has the same
+replacement in every document, however it is written. Replacements that meet, or
+that meet an entity of the corpus, are drawn again until all differ.
 """
 
 from __future__ import annotations
@@ -17,19 +19,34 @@ from pyspark.sql import functions as F
 
 from airstats.llm.shared import cut, text_or_empty
 
-#: Titles before names, by gender.
-MEN, WOMEN = r"\b(?:Mr|Herr|Monsieur|Señor|Sr)\b\.?", r"\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra)\b\.?"
+#: Titles before names, by gender, and those of any gender.
+MEN, WOMEN, ANYBODY = "Mr|Herr|Monsieur|Señor|Sr", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra", "Dr|Prof|Professor"
+#: Common given names that are no ordinary words: a capitalised word behind one is a surname without any title.
+HIS = ("Alexander Andreas Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel David Edward Fernando François George Hans "
+       "James Javier Jean Johannes John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel Nicolas Paul Pedro "
+       "Peter Philippe Pierre Richard Robert Ronald Stefan Steven Thomas Timothy Wolfgang").split()
+HER = ("Amanda Andrea Angela Anna Barbara Brigitte Carmen Catherine Christine Claudia Deborah Elena Elizabeth Emily Emma Hannah "
+       "Helen Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria María Marie Martina Mary "
+       "Michelle Monika Nancy Nathalie Patricia Petra Rebecca Sabine Sandra Sarah Sophie Susan Teresa Ursula").split()
+TITLE = rf"(?:(?:{MEN}|{WOMEN}|{ANYBODY})\b\.? )+"
+WORD = r"\p{Lu}\p{L}+"
+NAME = rf"(?:\p{{Lu}}\. )*{WORD}(?:-{WORD})?"
+PERSON = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}{NAME}(?: {NAME})?|(?:{'|'.join(HIS + HER)}) {NAME})"
 #: Kind -> pattern; where several fit, the first does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<=\b(?:token|secret|password|api_key|apikey)\b ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{16,}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
+    "ip6": r"(?<![\p{L}0-9:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+           r"|(?:[0-9A-Fa-f]{4}|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){1,6})::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}0-9:])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}(?:[ .-]?[0-9]{2,4})?(?![0-9])|\(?\b[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b",
-    "name": rf"(?:{MEN}|{WOMEN}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
+#: Kinds of words in names; the gender of a given name may be unknown.
+NAMES = ("man", "woman", "given", "surname")
 DIGITS = "0123456789"
 #: Letters -> those that replace them, of the same script; accented letters become plain ones, and other scripts Latin.
 ALPHABETS = {
@@ -46,19 +63,36 @@ ALPHABETS = {
 SAME_LENGTH = 3
 
 
+def people(text: Column) -> Column:
+    """Every word of the names found in a text, as ``entity`` and ``kind``, one of NAMES."""
+
+    def named(person: Column) -> Column:
+        words = F.regexp_extract_all(F.regexp_replace(person, f"^{TITLE}", ""), F.lit(f"({WORD})"), 1)
+        gender = (F.when(person.rlike(rf"^(?:{MEN})\b"), "man").when(person.rlike(rf"^(?:{WOMEN})\b"), "woman")
+                  .when(F.get(words, F.lit(0)).isin(HIS), "man").when(F.get(words, F.lit(0)).isin(HER), "woman").otherwise("given"))
+        return F.transform(words, lambda w, i: F.struct(w.alias("entity"), F.when((i == 0) & (F.size(words) > 1), gender).otherwise("surname").alias("kind")))
+
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"({PERSON})"), 1), named)))
+
+
+def entity_pattern(names: Column) -> Column:
+    """The pattern of all entities in a text in which these words are names."""
+    return F.when(F.size(names) > 0, F.concat(F.lit(rf"({ANY}|(?<!\p{{L}})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L}))"))).otherwise(f"({ANY})")
+
+
 def kind_of(entity: Column) -> Column:
-    """The kind of a found entity, from its form alone."""
+    """The kind of a found entity other than a name, from its form alone."""
     digits = F.char_length(F.regexp_replace(entity, "[^0-9]", ""))
-    return (F.when(entity.rlike(f"^{MEN} "), "man").when(entity.rlike(f"^{WOMEN} "), "woman").when(entity.contains("@"), "email").when(entity.rlike(r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), "ip")
+    return (F.when(entity.contains("@"), "email").when(entity.rlike(r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), "ip")
+            .when(entity.contains(":"), "ip6").when(entity.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn")
             .when(entity.rlike(r"^[A-Z]{2}[0-9]{2}[ A-Z0-9]+$"), "iban").when(entity.rlike("^[+(]|^[0-9]{3}[ .)-]"), "phone")
             .when(entity.rlike("^[0-9 -]+$") & (digits >= 13), "card").otherwise("secret"))
 
 
 def canonical(kind: Column, entity: Column) -> Column:
-    """What two spellings of one entity share: the digits of numbers, the lower case of emails, names without titles."""
+    """What two spellings of one entity share: the digits of numbers and the lower case of emails."""
     return (F.when(kind.isin("phone", "card"), F.regexp_replace(entity, "[^0-9]", ""))
-            .when(kind == "iban", F.replace(entity, F.lit(" "), F.lit(""))).when(kind == "email", F.lower(entity))
-            .when(kind.isin("man", "woman"), F.regexp_replace(entity, f"^(?:{MEN}|{WOMEN}) ", "")).otherwise(entity))
+            .when(kind == "iban", F.replace(entity, F.lit(" "), F.lit(""))).when(kind.isin("email", "ip6"), F.lower(entity)).otherwise(entity))
 
 
 def _stream(key: str, kind: Column, core: Column, draw: Column) -> Column:
@@ -82,63 +116,80 @@ def _letter(c: Column, stream: Column, place: Column) -> Column:
     return F.coalesce(_drawn(stream, place, choices), c)
 
 
-def _name(entity: Column, kind: Column, key: str, draw: Column) -> Column:
-    """The title as it is, and other words for the names; given names end in -o for men and -a for women.
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
 
-    Each word follows from itself alone, so a surname changes alike with and without a given name.
-    """
-    names = F.split(canonical(kind, entity), " ")
-    ending = F.when(kind == "man", "o").otherwise("a")
 
-    def other(word: Column, n: Column) -> Column:
-        letters = F.transform(F.split(word, ""), lambda c, i: _letter(c, _stream(key, F.lit("name"), word, draw), i))
-        made = F.array_join(letters, "")
-        given = (n == 0) & (F.size(names) > 1) & word.rlike("[a-z]$")
-        return F.when(given, F.concat(F.substring(made, F.lit(1), F.char_length(word) - 1), ending)).otherwise(made)
+def _valid_card(number: Column) -> Column:
+    """The number with its last digit as the Luhn check digit of the others."""
+    digits = F.reverse(F.split(F.regexp_replace(number, "[^0-9]", ""), ""))
+    doubled = lambda d, i: F.when(i == 0, 0).when(i % 2 == 0, d.cast("int")).otherwise((2 * d.cast("int")) % 10 + F.floor(d.cast("int") / 5).cast("int"))
+    return F.concat(F.substring(number, F.lit(1), F.char_length(number) - 1), F.pmod(-_sum(F.transform(digits, doubled)), F.lit(10)).cast("string"))
 
-    title = F.substring(entity, F.lit(1), F.char_length(entity) - F.char_length(canonical(kind, entity)))
-    return F.concat(title, F.array_join(F.transform(names, other), " "))
+
+def _valid_iban(number: Column, country: Column) -> Column:
+    """The number with this country and the check digits of the rest."""
+    rest = F.split(F.concat(F.replace(F.substring(number, F.lit(5), F.char_length(number)), F.lit(" "), F.lit("")), country, F.lit("00")), "")
+    over = F.aggregate(rest, F.lit(0), lambda r, c: F.when(c.rlike("[0-9]"), r * 10 + F.try_to_number(c, F.lit("9")).cast("int")).otherwise(r * 100 + F.ascii(c) - 55) % 97)
+    return F.concat(country, F.lpad((98 - over).cast("string"), 2, "0"), F.substring(number, F.lit(5), F.char_length(number)))
 
 
 def replacement(entity: Column, kind: Column, key: str, draw: Column) -> Column:
-    """A made-up entity in the same format: punctuation, spaces and the last part of a domain stay."""
+    """A made-up entity in the same format: punctuation, spaces, countries of IBANs and the last part of a domain stay.
+
+    Given names end in -o for men and -a for women.
+    """
     stream = _stream(key, kind, canonical(kind, entity), draw)
-    kept = F.when(kind == "email", F.char_length(F.substring_index(entity, ".", -1))).otherwise(0)
+    kept = F.when(kind == "email", F.char_length(F.substring_index(entity, ".", -1))).when(kind.isin("man", "woman"), 1).otherwise(0)
     # Places are counted without separators, so all spellings of a number change alike.
     place = lambda i: F.char_length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[ .()-]", ""))
-    spelled = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(
-        i >= F.char_length(entity) - kept, c).otherwise(_letter(c, stream, place(i)))), "")
-    hexadecimal = F.substring(stream, F.lit(1), F.char_length(entity))
+    hexadecimal = lambda c, i: F.when((kind == "ip6") & (c != ":"), F.substring(stream, F.pmod(i, F.lit(62)) * 4 + 1, F.lit(1)))
+    spelled = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(i >= F.char_length(entity) - kept, c).otherwise(
+        F.coalesce(hexadecimal(c, i), _letter(c, stream, place(i))))), "")
     number = lambda n: (_drawn(stream, F.lit(n), 254) + 1).cast("string")
     more = F.substring(F.translate(stream, DIGITS, "ghijklmnop"), F.lit(1), F.greatest(draw - SAME_LENGTH, F.lit(0)))
-    return (F.when(kind == "ip", F.concat_ws(".", *map(number, range(4)))).when(kind.isin("man", "woman"), F.concat(_name(entity, kind, key, draw), more))
-            .when((kind == "secret") & entity.rlike("^[0-9a-f]{16,256}$"), hexadecimal)
+    gendered = F.concat(F.substring(spelled, F.lit(1), F.char_length(entity) - 1), more, F.when(kind == "man", "o").otherwise("a"))
+    return (F.when(kind == "ip", F.concat_ws(".", *map(number, range(4)))).when(kind.isin("man", "woman"), gendered)
+            .when(kind.isin("given", "surname"), F.concat(spelled, more)).when(kind == "card", _valid_card(spelled))
+            .when(kind == "iban", _valid_iban(spelled, F.substring(entity, 1, 2)))
+            .when((kind == "secret") & entity.rlike("^[0-9a-f]{16,256}$"), F.substring(stream, F.lit(1), F.char_length(entity)))
             .when(kind == "email", F.concat(more, spelled)).otherwise(spelled))
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and ``surrogate`` of every distinct ``entity``, no two of which meet.
+    """``entity``, ``kind`` and ``surrogate`` of every distinct ``entity`` and ``kind``, no two of which meet.
 
-    A round replaces the surrogates that several entities share, or that are
-    themselves entities; all but the first entity, and all of those, draw again.
+    Without a column ``kind``, it follows from the entity's form. A round
+    replaces the surrogates that several entities share, or that are themselves
+    entities; all but the first entity, and all of those, draw again.
     """
-    kind = kind_of(F.col("entity"))
-    known = cut(entities.select("entity").distinct().withColumn("kind", kind).withColumn("core", canonical(F.col("kind"), F.col("entity"))))
+    kind = F.col("kind") if "kind" in entities.columns else kind_of(F.col("entity"))
+    known = cut(entities.select("entity", kind.alias("kind")).distinct().withColumn("core", canonical(F.col("kind"), F.col("entity"))))
     real = known.select("kind", "core").distinct()
+    taken = real.select(F.col("core").alias("made")).distinct()
     waiting, done = real.withColumn("draw", F.lit(0)), None
     while True:
         drawn = waiting.withColumn("made", replacement(F.col("core"), F.col("kind"), key, F.col("draw")))
-        first = drawn.groupBy("kind", "made").agg(F.min("core").alias("core"))
-        taken = real.select("kind", F.col("core").alias("made"))
-        if done is not None:
-            taken = taken.union(done.select("kind", "made"))
-        won = cut(drawn.join(first, ["kind", "made", "core"]).join(taken, ["kind", "made"], "left_anti").select("kind", "core", "draw", "made"))
+        first = drawn.groupBy("made").agg(F.min(F.struct("kind", "core")).alias("first")).select("made", "first.*")
+        gone = taken if done is None else taken.union(done.select("made"))
+        won = cut(drawn.join(first, ["kind", "made", "core"]).join(gone, "made", "left_anti").select("kind", "core", "draw", "made"))
         done = won if done is None else done.union(won)
         waiting = cut(drawn.join(won, ["kind", "core"], "left_anti").select("kind", "core", (F.col("draw") + 1).alias("draw")))
         if waiting.isEmpty():
             break
     made = replacement(F.col("entity"), F.col("kind"), key, F.col("draw"))
-    return known.join(done, ["kind", "core"]).select("entity", made.alias("surrogate"))
+    return known.join(done, ["kind", "core"]).select("entity", "kind", made.alias("surrogate"))
+
+
+def found_entities(texts: DataFrame) -> DataFrame:
+    """``_text`` (the text's hash), ``entity`` and ``kind`` of everything to replace in the column ``text``."""
+    named = texts.select("text", people(F.col("text")).alias("people"))
+    names = F.col("people.entity")
+    found = F.when(F.size("people") > 0, F.regexp_extract_all("text", entity_pattern(names), 1)).otherwise(F.regexp_extract_all("text", F.lit(f"({ANY})"), 1))
+    # Rows are told apart by their text: equal texts change alike.
+    rows = named.select(F.xxhash64("text").alias("_text"), "people", F.explode(F.array_distinct(found)).alias("entity"))
+    kind = F.get(F.filter("people", lambda p: p["entity"] == F.col("entity")), F.lit(0))["kind"]
+    return rows.select("_text", "entity", F.coalesce(kind, kind_of(F.col("entity"))).alias("kind")).distinct()
 
 
 def replace_entities(documents: DataFrame, key: str, replaced: str | None = None) -> DataFrame:
@@ -146,19 +197,20 @@ def replace_entities(documents: DataFrame, key: str, replaced: str | None = None
 
     A null text stays null, and texts without entities pass unchanged.
     ``replaced`` names a column to add with the number of entities replaced.
-    The key must stay secret: with it, a guess at an entity can be confirmed.
+    The key must stay secret: with it, a guess at an entity can be confirmed. A
+    word that is a name in a document is replaced in it even where it means
+    something else, if it is capitalised there.
     """
-    found, gaps = F.regexp_extract_all("text", F.lit(f"({ANY})"), 1), F.split("text", ANY)
-    # Rows are told apart by their text: equal texts change alike.
-    entities = documents.select(F.xxhash64("text").alias("_text"), F.posexplode(F.array_distinct(found)).alias("_at", "entity"))
-    entities = cut(entities.distinct())
+    entities = cut(found_entities(documents))
     # Stored first, so that the join can split a partition that many copies of one text fill.
-    pairs = cut(entities.join(surrogates(entities, key), "entity").groupBy("_text").agg(
-        F.sort_array(F.collect_list(F.struct("_at", "surrogate"))).alias("_new")))
+    pairs = cut(entities.join(surrogates(entities, key), ["entity", "kind"]).groupBy("_text").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_new"),
+        F.sort_array(F.collect_list(F.when(F.col("kind").isin(*NAMES), F.col("entity")))).alias("_names")))
     joined = documents.withColumn("_text", F.xxhash64(text_or_empty())).join(pairs, "_text", "left")
-    held = joined.withColumn("_found", F.when(F.col("_new").isNotNull(), found)).withColumn("_gaps", F.when(F.col("_new").isNotNull(), gaps))
-    held = held.withColumn("_names", F.array_distinct("_found"))
-    new = F.transform("_found", lambda e: F.get("_new", F.array_position("_names", e).cast("int") - 1)["surrogate"])
+    pattern = entity_pattern(F.col("_names"))
+    held = joined.withColumn("_found", F.when(F.col("_new").isNotNull(), F.regexp_extract_all("text", pattern, 1)))
+    held = held.withColumn("_gaps", F.when(F.col("_new").isNotNull(), F.split("text", pattern)))
+    new = F.transform("_found", lambda e: F.element_at("_new", e))
     text = F.array_join(F.transform(F.arrays_zip(F.col("_gaps").alias("gap"), F.concat(new, F.array(F.lit(""))).alias("new")),
                                     lambda x: F.concat(x["gap"], x["new"])), "")
     result = held.withColumn("text", F.when(F.col("_new").isNull(), F.col("text")).otherwise(text))

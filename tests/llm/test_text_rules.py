@@ -73,9 +73,40 @@ def test_surrogates_keep_format_and_reference(spark):
     assert len(set(made)) == 3000 and not set(made) & {r.entity for r in many.collect()}
 
 
+def test_every_mention_of_a_found_person_goes(spark):
+    # All people and numbers are made up.
+    rows = docs(spark, "Mr John Smith called. Smith said yes; John Smith left. Smithers and the smith stayed.",
+                "Dr. Robert Brown met Prof. Lee and Jane Miller-Jones. Miller's dog likes Lee; Robert does not.", "Smith is a word here",
+                "SSN 078-05-1120, host 2001:db8::ff00:42:8329, std::vector at 12:30:45")
+    got = {r.doc_id: (r.text, r.n) for r in surrogates.replace_entities(rows, "key", "n").collect()}
+    first = re.fullmatch(r"Mr (\w{3}o) (\w{5}) called\. (\w+) said yes; (\w+) (\w+) left\. Smithers and the smith stayed\.", got[0][0])
+    assert first and first[1] == first[4] and first[2] == first[3] == first[5] != "Smith" and got[0][1] == 5
+    assert not set("Robert Brown Lee Jane Miller Jones".split()) & set(re.findall(r"\w+", got[1][0])) and got[1][1] == 9
+    assert got[2] == ("Smith is a word here", 0)
+    assert re.fullmatch(r"SSN \d{3}-\d\d-\d{4}, host [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{2}:[0-9a-f]{4}, std::vector at 12:30:45", got[3][0])
+    assert "078-05-1120" not in got[3][0] and "2001:db8" not in got[3][0]
+
+
+def test_surrogate_numbers_have_valid_check_digits(spark):
+    # Made-up numbers; half of the cards are written with spaces.
+    rng = random.Random(8)
+    cards = ["".join(rng.choices("0123456789", k=16)) for _ in range(60)]
+    cards = [" ".join(c[i:i + 4] for i in range(0, 16, 4)) if n % 2 else c for n, c in enumerate(cards)]
+    ibans = [f"DE{rng.randrange(10, 99)} {rng.randrange(1000, 9999)} 0044 0532 0130 {n % 100:02}" for n in range(60)] + ["GB82 WEST 1234 5698 7654 32"]
+    made = {r.entity: r.surrogate for r in surrogates.surrogates(spark.createDataFrame([(e,) for e in cards + ibans], "entity string"), "key").collect()}
+    for card in cards:
+        digits = [int(d) for d in reversed(made[card]) if d != " "]
+        assert (sum(digits[::2]) + sum(d * 2 - 9 * (d > 4) for d in digits[1::2])) % 10 == 0 and len(made[card]) == len(card)
+    for iban in ibans:
+        plain = made[iban].replace(" ", "")
+        assert plain[:2] == iban[:2] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_surrogates_replace_letters_of_all_scripts(spark):
     # Made-up addresses and names; the last two addresses have nothing to replace before the domain's end.
-    found = ["Mr Łukasz Żółć", "ğışłőž@ąęćńś.pl", "用户@例子.中国", "محمد@مثال.مصر", "ёжик@їґє.укр", "ⴰⵣⵓⵍ@ⴰⵎⵓ.org", "٣٤٥@x.org", "_@-.com", "%@-.com"]
+    (named,) = surrogates.replace_entities(docs(spark, "Mr Łukasz Żółć"), "key").collect()
+    assert re.fullmatch("Mr [A-Z][a-z]{4}o [A-Z][a-z]{3}", named.text)
+    found = ["ğışłőž@ąęćńś.pl", "用户@例子.中国", "محمد@مثال.مصر", "ёжик@їґє.укр", "ⴰⵣⵓⵍ@ⴰⵎⵓ.org", "٣٤٥@x.org", "_@-.com", "%@-.com"]
     rows = spark.createDataFrame([(e,) for e in found], "entity string")
     got = {r.entity: r.surrogate for r in surrogates.surrogates(rows, "key").collect()}
     assert set(got) == set(found) and len(set(got.values())) == len(found) and not set(got.values()) & set(found)
