@@ -153,6 +153,20 @@ def replace_station_rows(spark: SparkSession, stations: DataFrame, rows: DataFra
     _write_readings(rewrite.unionByName(_tombstones(touched, rewrite, by)), path, "overwrite", buckets)
 
 
+def rewrite_changed(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Take over ``rows``, which hold every stored station, interval and code, where any of them ``differs``.
+
+    Partitions in which none does keep their files.
+    """
+    buckets, by = buckets_of(spark, path) or 1, ["day", "bucket"]
+    placed = rows.withColumn("day", utc_day("from_ts")).withColumn("bucket", _bucket("station_id", buckets))
+    touched = stored(placed.where("differs").select(*by).distinct())
+    if not touched.isEmpty():
+        # Stored first, as the write replaces the partitions that this reads.
+        rewrite = stored(placed.join(broadcast_if_small(touched), by, "left_semi").select(*READINGS_STORE_COLUMNS, "bucket"))
+        _write_readings(rewrite, path, "overwrite", buckets)
+
+
 def read_station_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored city lists, tombstones removed."""
     return (read_or_empty(spark, path, schemas.CITY_STATIONS)

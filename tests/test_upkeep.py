@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime
 
 import pytest
 
-from airstats.plans import geo, statistics, upkeep
+from airstats import schemas
+from airstats.operators import readings
+from airstats.plans import geo, reconcile, statistics, upkeep
 from airstats.sources import store
 from tests.compare import assert_same_bag, same_bag, spark_rows
 from tests.conftest import data_dir, duck
@@ -15,6 +19,7 @@ CASES = [
     (upkeep.backfill_readings, upkeep.BACKFILL_READINGS_SQL),
     (upkeep.restate_hourly, upkeep.RESTATE_HOURLY_SQL),
     (upkeep.exclusive_station_lists, upkeep.EXCLUSIVE_STATION_LISTS_SQL),
+    (reconcile.reconcile_readings, reconcile.RECONCILE_READINGS_SQL),
     (upkeep.startup_refresh, upkeep.STARTUP_REFRESH_SQL),
     (statistics.city_exceedance_days, statistics.CITY_EXCEEDANCE_DAYS_SQL),
     (geo.neighbour_agreement, geo.NEIGHBOUR_AGREEMENT_SQL),
@@ -51,3 +56,30 @@ def test_refreshing_again_writes_nothing(spark, scratch_dir):
     again = upkeep.startup_refresh(spark, data_dir("sf0.01"), *places).collect()
     assert counts() == once
     assert all(r.rank_before == r.rank_after for r in again)
+
+
+def _files(folder):
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_reconciling_takes_over_corrections_and_leaves_other_days_alone(spark, scratch_dir):
+    # Responses and readings are made up for the test.
+    tables, st, rejects = (os.path.join(scratch_dir, x) for x in ("tables", "store", "rejects"))
+    at = lambda day, hour=0: f"2024-05-{day:02}T{hour:02}:00:00.000Z"
+    body = lambda day, *values: json.dumps({"history": [{"fromDateTime": at(day), "tillDateTime": at(day, 1), "values": [{"name": "PM10", "value": v} for v in values]}]})
+    when = lambda minute: datetime(2024, 6, 1, 12, minute)
+    raw = [(1, at(1), at(1, 1), "PM10", 5.0, 0), (1, at(2), at(2, 1), "PM10", 6.0, 0), (1, at(3), at(3, 1), "PM10", 7.0, 0),
+           (1, at(3), at(3, 1), "PM10", 8.0, 0), (1, "yesterday", at(3, 1), "PM10", 8.0, 0)]
+    landed = [("readings", " 1", when(1), when(2), body(2, 60.0)), ("readings", "1", when(3), when(4), body(2, 61.0, 62.0, None)),
+              ("readings", "1", when(3), when(4), body(2, 90.0)), ("readings", "1", when(0), when(9), body(2, 99.0)),
+              ("readings", "1", when(5), when(6), body(4, 1.0)), ("readings", "1", when(5), when(6), "{")]
+    spark.createDataFrame(raw, schemas.RAW_READINGS).write.parquet(os.path.join(tables, "readings.parquet"))
+    spark.createDataFrame(landed, schemas.PAYLOADS).write.parquet(os.path.join(tables, "payloads.parquet"))
+    store.overwrite_readings(readings.valid_readings(spark.createDataFrame(raw, schemas.RAW_READINGS)), st)
+    before = _files(os.path.join(st, "day=2024-05-01"))
+    run = lambda: sorted((r.day.day, r.value) for r in reconcile.reconcile_readings(spark, tables, st, rejects).collect())
+    assert run() == [(1, 5.0), (2, 62.0), (3, 8.0), (4, 1.0)]
+    assert _files(os.path.join(st, "day=2024-05-01")) == before
+    once, kept = _files(st), sorted(r.reason for r in spark.read.parquet(rejects).collect())
+    assert kept == ["bad_time", "malformed_body", "null_value"]
+    assert run() == [(1, 5.0), (2, 62.0), (3, 8.0), (4, 1.0)] and _files(st) == once and spark.read.parquet(rejects).count() == 3
