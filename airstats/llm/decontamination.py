@@ -6,7 +6,9 @@ itself, so a score is the share of an item that a passage covers. Block-max
 WAND retrieves all items above a threshold: it skips items that the largest
 weights of a query's words, overall or within a block of the lists, can't lift
 above it. A hit counts when both the question and the answer overlap the text
-around the passage.
+around the passage. A short question says little on its own, so its words must be
+followed by the answer's; an item of fewer than ``SHINGLE`` words in all, such as a
+city's name, is held only by a text that has no other words.
 """
 
 from __future__ import annotations
@@ -150,8 +152,11 @@ class Index:
     def overlap(self, item: int, near: list[str]) -> tuple[float, float]:
         """Shares of the question's shingles and of the answer's words that the words ``near`` hold."""
         _, question, answer = self.items[item]
-        k = max(1, min(SHINGLE, len(question)))
-        shingles = lambda w: set(zip(*(w[i:] for i in range(k))))
+        if len(question) < SHINGLE:
+            question = question + answer
+            if len(question) < SHINGLE:
+                return (1.0, 1.0) if near == question else (0.0, 0.0)
+        shingles = lambda w: set(zip(*(w[i:] for i in range(SHINGLE))))
         asked, said = shingles(question), set(answer)
         return (len(asked & shingles(near)) / len(asked) if asked else 1.0,
                 len(said.intersection(near)) / len(said) if said else 1.0)

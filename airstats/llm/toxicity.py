@@ -28,7 +28,7 @@ MAX_TOXIC, MAX_ORDINARY = 1000, 2500
 #: Ordinary words in the ordinary dictionary.
 ORDINARY_WORDS = 4000
 #: A stem is toxic if its rate in toxic text is RATIO times that in ordinary text, and surely LEAST times: by a bound SURE standard errors low.
-MIN_STEM, RATIO, LEAST, SURE = 4, 8, 5, 3
+MIN_STEM, RATIO, LEAST, SURE = 4, 8, 6, 3
 #: Bytes that the toxic dictionary must save on a window.
 MIN_GAIN = 2
 #: Windows whose verdict a task remembers.

@@ -143,3 +143,9 @@ def test_search_finds_all_items_above_the_threshold(spark):
     filler = lambda n: " ".join(rng.choices(vocabulary, k=n))
     rows = docs(spark, f"{filler(500)} {asked[7][1]}. {asked[7][2]} {filler(90)}", filler(900), asked[9][1])
     assert {(r.doc_id, r.item_id) for r in decontamination.find_items(rows, items).collect()} == {(0, 7)}
+
+
+def test_short_items_need_their_words_in_order(spark):
+    items = spark.createDataFrame([(1, "Paris", ""), (2, "Which town is greenest", "Ulm"), (3, "", "forty two")], "item_id long, question string, answer string")
+    rows = docs(spark, "We went to Paris in May.", "paris", "Which town is greenest? Ulm!", "Ulm is a town; which one is the greenest?", "forty-two")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(rows, items).collect()} == {(1, 1), (2, 2), (4, 3)}
