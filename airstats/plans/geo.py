@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstats.functions.time import hour_index
-from airstats.operators import geo
+from airstats.operators import episodes, geo
 from airstats.operators import readings as rd
 from airstats.operators.joins import broadcast_if_small
 from airstats.operators.stations import known_stations
@@ -21,6 +21,8 @@ LIST_LENGTH = 50
 CLUSTER_LINK_KM = 0.5
 # Distances below this are treated as this in inverse-distance weights.
 IDW_MIN_DISTANCE_KM = 0.01
+# Share of a limit by which a mean may stay below it through rounding alone.
+ROUNDING = 1e-12
 
 
 def _stations(t: Tables) -> DataFrame:
@@ -141,6 +143,23 @@ def neighbour_agreement(spark: SparkSession, tables_dir: str, param: str = "PM10
     return geo.neighbour_agreement(stored(hourly), _stations(t), radius_km)
 
 
+def smog_episodes(spark: SparkSession, tables_dir: str, param: str = "PM10",
+                  radius_km: float = LIST_RADIUS_KM) -> DataFrame:
+    """Smog episodes as they spread between known stations: when and where each began, its end, reach and peak."""
+    t = Tables(spark, tables_dir)
+    stations = _stations(t)
+    near = geo.pairs_within(stations, stations.withColumnRenamed("station_id", "neighbour_id"), radius_km,
+                            "station_id", "neighbour_id").where("station_id <> neighbour_id")
+    hourly = (rd.only_listed(rd.valid_readings(t.readings.where(F.col("param") == param)), t.city_stations)
+              .groupBy("station_id", "param", hour_index("from_ts").alias("h")).agg(F.avg("value").alias("value")))
+    limits = t.parameters.where((F.col("param") == param) & F.col("limit_value").isNotNull()).select("param", "limit_value")
+    over = hourly.join(broadcast_if_small(limits), "param").where(F.col("value") >= F.col("limit_value") * (1 - ROUNDING))
+    found = episodes.spreading_episodes(over.select("station_id", "h", "value"), near)
+    hour = lambda c: F.timestamp_seconds(F.col(c) * 3600)
+    return found.select(hour("start").alias("start_hour"), "first_station_id", hour("end").alias("end_hour"),
+                        "n_stations", "station_hours", "peak")
+
+
 NEIGHBOUR_AGREEMENT_SQL = f"""
 WITH s AS ({KNOWN_STATIONS_SQL}),
 n AS (SELECT a.station_id, b.station_id AS neighbour_id FROM s a JOIN s b ON a.station_id <> b.station_id
