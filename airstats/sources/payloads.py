@@ -67,10 +67,12 @@ def _is_one(body: F.Column, bracket: str) -> F.Column:
     """True when ``body`` is one well-formed JSON value that starts with ``bracket``.
 
     The parser alone would ignore text after a value, so the body is read as
-    the first of exactly two elements, the second being a marker.
+    the first of exactly two elements, the second being a marker. The marker is
+    the body's own hash, so that no body can bring it along and close the array itself.
     """
-    probe = F.from_json(F.concat(F.lit('{"a":['), body, F.lit(",0]}")), _VALUES, _PARSE_OPTIONS)
-    whole = probe[_CORRUPT].isNull() & (F.size(probe["a"]) == 2) & (F.get(probe["a"], 1) == "0")
+    marker = F.xxhash64(body).cast("string")
+    probe = F.from_json(F.concat(F.lit('{"a":['), body, F.lit(","), marker, F.lit("]}")), _VALUES, _PARSE_OPTIONS)
+    whole = probe[_CORRUPT].isNull() & (F.size(probe["a"]) == 2) & (F.get(probe["a"], 1) == marker)
     return F.coalesce(whole & F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith(bracket), F.lit(False))
 
 

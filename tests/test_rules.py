@@ -8,6 +8,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 from airstats.plans import collector, geo, ingest
+from airstats.sources import payloads
 from tests.fixture import write_tables
 
 UTC = timezone.utc
@@ -96,3 +97,10 @@ def test_station_list_is_capped_at_fifty_nearest(spark, tmp_path):
     assert [r.rank for r in rows] == list(range(1, 51))
     assert [r.station_id for r in rows] == [100 + i for i in range(50)]
     assert os.path.isdir(d)
+
+
+def test_a_body_that_closes_the_array_around_it_is_malformed(spark):
+    # Made-up bodies: only the first is one whole object.
+    bodies = ['{"history":[]}', '{"history":[]},0]} x', '{"history":[]} x', '{"history":[]', "[]", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r.i for r in payloads.parse_readings_body(rows).where("is_object").collect()] == [0]
