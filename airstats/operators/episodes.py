@@ -20,7 +20,7 @@ def unbroken_runs(hours: DataFrame) -> DataFrame:
 
 
 def touching_runs(runs: DataFrame, near: DataFrame) -> DataFrame:
-    """Pairs of runs (``src``, ``dst``) of stations that ``near`` pairs, at most an hour apart.
+    """Pairs of runs (``src``, ``dst``) of stations that ``near`` pairs, at most an hour apart, each pair once.
 
     Runs meet by the days they reach, so a station's history is never paired
     with a neighbour's as a whole.
@@ -28,10 +28,12 @@ def touching_runs(runs: DataFrame, near: DataFrame) -> DataFrame:
     # A run also reaches the hour after its end, where a neighbour's may begin.
     days = F.sequence(F.floor(F.col("start") / DAY), F.floor((F.col("end") + 1) / DAY))
     placed = runs.select("station_id", "id", "start", "end", F.explode(days).alias("day"))
-    left = placed.join(near.select("station_id", "neighbour_id"), "station_id").select(
+    left = placed.join(near.where("station_id < neighbour_id").select("station_id", "neighbour_id"), "station_id").select(
         "neighbour_id", "day", F.col("id").alias("src"), F.col("start").alias("a"), F.col("end").alias("b"))
     right = placed.select(F.col("station_id").alias("neighbour_id"), "day", F.col("id").alias("dst"), "start", "end")
-    return left.join(right, ["neighbour_id", "day"]).where("a <= end + 1 and start <= b + 1").select("src", "dst").distinct()
+    # Both runs reach the day in which the later one begins; other common days would repeat the pair.
+    met = (F.col("a") <= F.col("end") + 1) & (F.col("start") <= F.col("b") + 1) & (F.col("day") == F.floor(F.greatest("a", "start") / DAY))
+    return left.join(right, ["neighbour_id", "day"]).where(met).select("src", "dst")
 
 
 def spreading_episodes(hours: DataFrame, near: DataFrame) -> DataFrame:
@@ -43,11 +45,12 @@ def spreading_episodes(hours: DataFrame, near: DataFrame) -> DataFrame:
     or near. An episode is named by its first hour and the smallest station then.
     """
     # A station's unbroken run is linked in itself, so only runs need to be compared.
-    # Their ids order by hour and station, so a component's label is its episode's name.
-    runs = stored(unbroken_runs(hours).withColumn("id", F.struct("start", "station_id")))
-    labels = connected_components(runs, stored(touching_runs(runs, near)))
+    # They are numbered by their start, so that linked runs have numbers close to each other.
+    runs = stored(unbroken_runs(hours).repartitionByRange("start", "station_id").withColumn("id", F.monotonically_increasing_id()))
+    labels = connected_components(runs, touching_runs(runs, near))
     return (runs.join(labels, "id").groupBy("label")
-            .agg(F.max("end").alias("end"), F.count_distinct("station_id").alias("n_stations"),
+            .agg(F.min(F.struct("start", "station_id")).alias("first"), F.max("end").alias("end"),
+                 F.count_distinct("station_id").alias("n_stations"),
                  F.sum(F.col("end") - F.col("start") + 1).alias("station_hours"), F.max("peak").alias("peak"))
-            .select(F.col("label.start").alias("start"), F.col("label.station_id").alias("first_station_id"),
+            .select(F.col("first.start").alias("start"), F.col("first.station_id").alias("first_station_id"),
                     "end", "n_stations", "station_hours", "peak"))

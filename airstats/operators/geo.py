@@ -12,7 +12,10 @@ candidate pairs rather than with the product of the two sides.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,31 +124,61 @@ def neighbour_agreement(hourly: DataFrame, stations: DataFrame, radius_km: float
                  F.median(F.abs(F.col("value") - F.col("around"))).alias("median_gap")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Component label (the smallest node id) of every node, by min-label propagation.
+# Links that a task joins up at a time.
+LINKS_AT_ONCE = 2_000_000
+
+
+def _stars(links: pd.DataFrame) -> pd.DataFrame:
+    """Each node of ``links`` (a, b) that has a smaller one in reach, beside the smallest."""
+    ids, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    a, b = ends[:len(links)], ends[len(links):]
+    low = np.arange(len(ids))
+    while (low[a] != low[b]).any():
+        np.minimum.at(low, np.maximum(low[a], low[b]), np.minimum(low[a], low[b]))
+        while (low != low[low]).any():
+            low = low[low]
+    lower = low < np.arange(len(ids))
+    return pd.DataFrame({"a": ids[lower], "b": ids[low[lower]]})
+
+
+def _joined_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held, size = [], 0
+    for part in parts:
+        held, size = [*held, part], size + len(part)
+        if size >= LINKS_AT_ONCE:
+            yield _stars(pd.concat(held))
+            held, size = [], 0
+    if size:
+        yield _stars(pd.concat(held))
 
-    ``nodes`` has ``id``; ``edges`` has ``src, dst``. Each round every node
-    takes the smallest label among itself and its neighbours, then jumps to
-    its label's label; rounds repeat until no label changes. Labels are
-    checkpointed each round so the lineage stays one round long.
+
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Component label (the smallest node id) of every node.
+
+    ``nodes`` has ``id``; ``edges`` has ``src, dst``. Every task first joins up the
+    links it holds, which leaves at most one per node. Then two steps alternate until
+    each linked node hangs on its component's smallest node alone: a node hands its
+    larger neighbours, then its smaller ones, to the smallest node it knows. The
+    rounds grow with the logarithm of the longest chain that is left. Links are
+    checkpointed so the lineage stays one step long.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    labels = nodes.select("id", F.col("id").alias("label"))
+    kind = edges.schema["src"].dataType.simpleString()
+
+    def joined_up(links: DataFrame) -> DataFrame:
+        out = links.mapInPandas(_joined_up, f"a {kind}, b {kind}")
+        return stored(out) if checkpoint else out.persist()
+
+    # Neighbouring ids are dealt to the same task, as they are often linked.
+    links = joined_up(joined_up(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).repartitionByRange("a"))
     while True:
-        via_edges = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                     .select(F.col("dst").alias("id"), "label"))
-        step = (labels.unionByName(via_edges).groupBy("id")
-                .agg(F.min("label").alias("label")))
-        # Pointer jumping: adopt the label of one's label.
-        hop = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("l2")),
-                         "label", "left")
-               .select("id", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        if checkpoint:
-            hop = stored(hop)
-        changed = (hop.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = hop
-        if changed == 0:
-            return labels
+        # Done when no node has two links down, or one to a node that has a link down itself.
+        roots = links.select(F.col("b").alias("a"), F.lit(1).alias("up"), F.lit(0).alias("down")).distinct()
+        ends = links.select("a", F.lit(0).alias("up"), F.lit(1).alias("down")).union(roots)
+        if ends.groupBy("a").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("down > 1 or (up > 0 and down > 0)").isEmpty():
+            return nodes.select("id").join(links.withColumnRenamed("a", "id"), "id", "left").select("id", F.coalesce("b", "id").alias("label"))
+        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+        links = joined_up(links.join(lowest.withColumnRenamed("a", "b"), "b", "left")
+                          .select("a", F.coalesce("low", "b").alias("b")).repartitionByRange("a"))
+        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+        handed = links.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = joined_up(handed.union(lowest.select("a", F.col("low").alias("b"))).repartitionByRange("a"))

@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from airstats.operators import geo as geo_operators
 from airstats.plans import geo
 from tests.compare import assert_same_bag
 from tests.conftest import data_dir, duck
@@ -67,3 +68,25 @@ def test_pairs_within_crosses_the_antimeridian(spark):
     got = {r.station_id for r in pairs_within(centres, points, 5.0, "city_id",
                                               "station_id").collect()}
     assert got == {1}
+
+
+def test_a_long_chain_is_joined_up_in_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(geo_operators, "stored", lambda df: steps.append(1) or df.checkpoint())
+    nodes = spark.range(3001)
+    chain = spark.range(1, 3000).selectExpr("id AS src", "id - 1 AS dst")
+    labels = geo_operators.connected_components(nodes, chain)
+    assert sorted((r.label, r["count"]) for r in labels.groupBy("label").count().collect()) == [(0, 3000), (3000, 1)]
+    assert len(steps) <= 4
+
+
+def test_components_of_links_that_lie_in_many_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # Chains of the numbers with the same remainder, in an order that scatters neighbours.
+        place = lambda c: f"({c} * 7919) % 1000 * 7 + {c} div 1000"
+        links = spark.range(6000).selectExpr(f"{place('id')} AS src", f"{place('((id + 1) % 1000 + id div 1000 * 1000)')} AS dst").repartition(13)
+        labels = geo_operators.connected_components(spark.range(7000), links)
+        assert {(r.id, r.label) for r in labels.collect()} == {(i, i % 7 if i % 7 < 6 else i) for i in range(7000)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
