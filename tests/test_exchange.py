@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from airstats.plans import exchange
+from airstats.schemas import CITY_STATIONS, RAW_READINGS
+from airstats.sources import store
 from airstats.sources.tables import Tables
 from tests.compare import assert_same_bag
 from tests.conftest import data_dir, duck
@@ -20,3 +23,21 @@ def test_exported_lines_read_back_and_import(spark, scale, tmp_path):
     assert not any("=" in n for n in names)
     loaded = exchange.import_json_store(spark, folder, Tables(spark, data_dir(scale)).cities)
     assert_same_bag(loaded, duck(scale), exchange.IMPORT_JSON_STORE_SQL)
+
+
+def test_many_small_folders_are_made_by_several_tasks(spark, tmp_path):
+    folder = str(tmp_path / "measurements")
+    rows = spark.range(60).selectExpr("id AS station_id", "'a' AS from_datetime", "'b' AS till_datetime", "'PM10' AS param", "1.0D AS value")
+    store.write_json_readings(rows, folder)
+    back = store.read_json_readings(spark, folder)
+    assert sorted(r.station_id for r in back.collect()) == list(range(60))
+    assert len({re.search(r"part-(\d+)", f)[1] for f in back.inputFiles()}) > 1
+
+
+def test_an_export_without_readings_holds_the_lists_alone(spark, tmp_path):
+    cities = spark.createDataFrame([("A_1", "A")], "city_id string, slug string")
+    lists = spark.createDataFrame([("A_1", 7, 50.0, 20.0, None, None, None, None)], CITY_STATIONS)
+    store.write_json_station_lists(lists, cities, str(tmp_path / store.LISTS_FOLDER))
+    none = spark.createDataFrame([], RAW_READINGS)
+    store.write_json_readings(none, str(tmp_path / store.READINGS_FOLDER))
+    assert [(r.folder, r.station_id) for r in exchange.written_lines(spark, str(tmp_path)).collect()] == [("installations/A_installations.json", 7)]
