@@ -36,7 +36,8 @@ def combined(sums: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _write(sums: DataFrame, path: str, partitions: str) -> None:
-    (sums.repartitionByRange("day", "station_id").sortWithinPartitions("day", "param", "station_id")
+    # Stored first: dealing rows out by range reads them twice, and the write may replace what they are read from.
+    (stored(sums).repartitionByRange("day", "station_id").sortWithinPartitions("day", "param", "station_id")
      .write.mode("overwrite").option("partitionOverwriteMode", partitions).partitionBy("day").parquet(path))
 
 
@@ -46,7 +47,7 @@ def add_readings(spark: SparkSession, readings: DataFrame, path: str) -> None:
     days = new.select("day").distinct()
     old = store.read_or_empty(spark, path, schemas.HOUR_TOTALS).join(F.broadcast(days), "day", "left_semi")  # at most a row per calendar day
     merged = combined(old.select(*new.columns).union(new), ["day", *KEY])
-    _write(stored(merged), path, "dynamic")
+    _write(merged, path, "dynamic")
 
 
 def refresh_totals(spark: SparkSession, tables_dir: str, totals_dir: str | None = None, store_dir: str | None = None,
