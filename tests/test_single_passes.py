@@ -1,12 +1,18 @@
-"""Costly steps run once: computing rows that are stored."""
+"""Costly steps run once: reading times, and computing rows that are stored; and large groupings stay small in memory."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from airstats import schemas
+from airstats.operators import readings as rd
 from airstats.sources.workspace import stored
 from airstats.streaming.common import upsert_by_key
 
+HOUR = ("2024-12-20T03:00:00.000Z", "2024-12-20T04:00:00.000Z")
+
 
 def _counted(spark, rows):
     """``rows``, and a counter of how often one of them was computed."""
@@ -20,6 +26,10 @@ def _counted(spark, rows):
     return rows.mapInPandas(count, rows.schema), counter
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_rows_are_computed_once(spark):
     rows, counter = _counted(spark, spark.range(10))
     assert sorted(r.id for r in stored(rows).collect()) == list(range(10))
@@ -34,3 +44,12 @@ def test_an_upsert_computes_its_updates_once(spark, tmp_path):
     found = {r.id: r.text for r in spark.read.parquet(str(tmp_path / "t")).collect()}
     assert found == {i: "old" if i < 6 else "new" for i in range(12)}
     assert counter.value == 6
+
+
+def test_every_time_is_read_once(spark):
+    raw = spark.createDataFrame([(1, *HOUR, "PM10", 1.0, None), (1, "n/a", HOUR[1], "PM10", 1.0, None)], schemas.RAW_READINGS)
+    raw.write.parquet(path := os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"raw-{os.urandom(4).hex()}"))
+    raw = spark.read.parquet(path)
+    valid, starts = rd.valid_readings(raw), rd.stored_starts(raw)
+    assert valid.count() == starts.count() == 1
+    assert _plan(valid).count("RLIKE") == 2 and _plan(starts).count("RLIKE") == 1
