@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airstats import schemas
 from airstats.operators import readings as rd
+from airstats.operators import series as se
 from airstats.sources.workspace import stored
 from airstats.streaming.common import upsert_by_key
 
@@ -53,3 +54,12 @@ def test_every_time_is_read_once(spark):
     valid, starts = rd.valid_readings(raw), rd.stored_starts(raw)
     assert valid.count() == starts.count() == 1
     assert _plan(valid).count("RLIKE") == 2 and _plan(starts).count("RLIKE") == 1
+
+
+def test_readings_of_an_hour_meet_before_they_get_a_column_each(spark):
+    rows = spark.range(4).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("from_ts"), F.lit("PM10").alias("param"),
+                                 F.col("id").cast("double").alias("value")).withColumnRenamed("id", "station_id")
+    wide = se.hourly_wide(rows)
+    assert sorted((r.station_id, r.pm10, r.pm1) for r in wide.collect()) == [(i, float(i), None) for i in range(4)]
+    plan = _plan(se.hourly_wide(rows))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
