@@ -13,6 +13,7 @@ from airstats.operators import readings as rd
 from airstats.operators.joins import broadcast_if_small
 from airstats.operators.quality import MAD_TO_SIGMA
 from airstats.sources.tables import Tables
+from airstats.sources.workspace import stored
 
 FORECAST_CUTOFF = "2024-12-24T00:00:00Z"
 FORECAST_END = "2024-12-30T23:00:00Z"
@@ -142,10 +143,11 @@ def impute_hourly(hourly: DataFrame, membership: DataFrame) -> DataFrame:
     station_hours = hourly.select("station_id", "h").distinct()
     # Every hour a station reported anything, for each imputed code.
     grid = station_hours.withColumn("param", F.explode(F.array(*[F.lit(c) for c in codes])))
-    feats = (grid.join(obs, ["station_id", "param", "h"], "left")
-             .withColumn("pcode", partners[F.col("param")])
-             .join(partner, ["station_id", "h", "pcode"], "left")
-             .join(nb, ["station_id", "param", "h"], "left"))
+    # Stored, as both lines and the estimates read them.
+    feats = stored(grid.join(obs, ["station_id", "param", "h"], "left")
+                   .withColumn("pcode", partners[F.col("param")])
+                   .join(partner, ["station_id", "h", "pcode"], "left")
+                   .join(nb, ["station_id", "param", "h"], "left"))
     lp = mo.fit_line(feats, ["station_id", "param"], "pv", "v") \
            .select("station_id", "param", F.col("a").alias("ap"), F.col("b").alias("bp"),
                    F.col("rmse").alias("ep"))
