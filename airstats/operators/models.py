@@ -133,17 +133,22 @@ SENTINEL_VALUES = [-999.0, 9999.0]
 
 
 def stuck_runs(hourly_code: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Runs of at least ``min_hours`` consecutive clock hours with the same value."""
+    """Runs of at least ``min_hours`` consecutive clock hours with the same value.
+
+    A run is read off its last hour, which knows the run's first one, so the many
+    short runs are dropped as they pass and never held as groups.
+    """
     w = Window.partitionBy("station_id", "param").orderBy("h")
-    step = hourly_code.withColumn(
-        "brk", (F.lag("h").over(w) != F.col("h") - 1) | (F.lag("v").over(w) != F.col("v"))
-        | F.lag("h").over(w).isNull())
-    runs = step.withColumn("run", F.sum(F.col("brk").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (runs.groupBy("station_id", "param", "run")
-            .agg(F.min("h").alias("h1"), F.max("h").alias("h2"), F.count(F.lit(1)).alias("n"),
-                 F.first("v").alias("v"))
-            .where(F.col("n") >= min_hours))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = hourly_code.withColumn("brk", F.coalesce(
+        (F.lag("h").over(w) != F.col("h") - 1) | (F.lag("v").over(w) != F.col("v"))
+        | F.lag("h").over(w).isNull(), F.lit(False)))
+    runs = (step.withColumn("run", F.sum(F.col("brk").cast("int")).over(so_far))
+            .withColumn("h1", F.max(F.when(F.col("brk"), F.col("h"))).over(so_far))
+            .withColumn("last", F.lead("brk", 1, True).over(w)))
+    return (runs.where("last").withColumn("n", F.col("h") - F.col("h1") + 1)
+            .where(F.col("n") >= min_hours)
+            .select("station_id", "param", "run", "h1", F.col("h").alias("h2"), "n", "v"))
 
 
 def pair_drift(pairs: DataFrame, window_hours: int = 72, threshold: float = 3.0) -> DataFrame:

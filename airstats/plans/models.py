@@ -19,10 +19,19 @@ FORECAST_CUTOFF = "2024-12-24T00:00:00Z"
 FORECAST_END = "2024-12-30T23:00:00Z"
 
 
+def _by_hour(rows: DataFrame) -> DataFrame:
+    """The readings with their clock hour ``h``, dealt out by station and hour.
+
+    So the readings of an hour meet before they are summed up: sums for each
+    hour in each part of the input would take memory that grows with the part.
+    """
+    return (rows.select("station_id", "param", hour_index("from_ts").alias("h"), "value")
+            .repartition("station_id", "h"))
+
+
 def _hourly(rows: DataFrame, with_param: bool = False) -> DataFrame:
     keys = ["station_id", "param"] if with_param else ["station_id"]
-    return (rows.groupBy(*keys, hour_index("from_ts").alias("h"))
-            .agg(F.avg("value").alias("v")))
+    return _by_hour(rows).groupBy(*keys, "h").agg(F.avg("value").alias("v"))
 
 
 def _ts(h: F.Column) -> F.Column:
@@ -41,7 +50,7 @@ def pm10_forecast(spark: SparkSession, tables_dir: str, cutoff=FORECAST_CUTOFF,
     rows = rd.listed_readings(t.readings.where(F.col("param") == "PM10"), t.city_stations)
     # One pass gives both the hourly values and the hourly values of plausible
     # readings only; the small hourly table is cached for the model's passes.
-    both = (rows.groupBy("station_id", hour_index("from_ts").alias("h"))
+    both = (_by_hour(rows).groupBy("station_id", "h")
             .agg(F.avg("value").alias("v"),
                  F.avg(F.when(mo.is_plausible(F.col("value")), F.col("value"))).alias("pv"))
             .cache())
@@ -92,8 +101,8 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str, stuck_hours: int
     t = Tables(spark, tables_dir)
     # One pass over the readings: hourly means without failure values, and whether one occurred.
     failed = F.col("value").isin(*mo.SENTINEL_VALUES)
-    hourly = (rd.listed_readings(t.readings, t.city_stations)
-              .groupBy("station_id", "param", hour_index("from_ts").alias("h"))
+    hourly = (_by_hour(rd.listed_readings(t.readings, t.city_stations))
+              .groupBy("station_id", "param", "h")
               .agg(F.avg(F.when(~failed, F.col("value"))).alias("v"), F.max(failed).alias("sentinel"))
               .cache())
     stuck = (mo.stuck_runs(hourly.where(F.col("v").isNotNull()), stuck_hours)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from airstats import schemas
 from airstats.operators import readings as rd
 from airstats.operators import series as se
+from airstats.operators.models import stuck_runs
+from airstats.plans import models
 from airstats.sources.workspace import stored
 from airstats.streaming.common import upsert_by_key
 
@@ -63,3 +65,20 @@ def test_readings_of_an_hour_meet_before_they_get_a_column_each(spark):
     assert sorted((r.station_id, r.pm10, r.pm1) for r in wide.collect()) == [(i, float(i), None) for i in range(4)]
     plan = _plan(se.hourly_wide(rows))
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_hourly_means_are_not_summed_up_before_the_readings_of_an_hour_meet(spark):
+    rows = spark.range(4).select((F.col("id") / 4).cast("long").alias("station_id"), F.timestamp_seconds(F.col("id") * 1800).alias("from_ts"),
+                                 F.concat(F.lit("PM"), (F.col("id") / 4).cast("int")).alias("param"), F.col("id").cast("double").alias("value"))
+    means = models._hourly(rows, with_param=True)
+    assert sorted((r.h, r.v) for r in means.collect()) == [(0, 0.5), (1, 2.5)]
+    plan = _plan(models._hourly(rows, with_param=True))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_runs_of_equal_values_are_found_without_holding_the_short_ones(spark):
+    hours = {1: [(h, 5.0) for h in (1, 2, 3, 5, 6)] + [(7, 4.0), (8, 4.0), (9, 4.0)], 2: [(10, 4.0), (11, 4.0), (12, 4.5)]}
+    rows = spark.createDataFrame([(s, "PM10", h, v) for s, own in hours.items() for h, v in own], "station_id long, param string, h long, v double")
+    runs = stuck_runs(rows, 2)
+    assert sorted((r.station_id, r.h1, r.h2, r.n, r.v) for r in runs.collect()) == [(1, 1, 3, 3, 5.0), (1, 5, 6, 2, 5.0), (1, 7, 9, 3, 4.0), (2, 10, 11, 2, 4.0)]
+    assert "Aggregate" not in _plan(stuck_runs(rows, 2))
